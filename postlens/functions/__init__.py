@@ -1,0 +1,22 @@
+"""Column expressions shared by the operators."""
+
+from postlens.functions.text import (
+    PYTHON_WHITESPACE,
+    clean_text_col,
+    code_point_length,
+    html_to_text_col,
+    strip_whitespace,
+    unescape_html,
+)
+from postlens.functions.time import ISO_INSTANT_PATTERN, parse_iso_instant
+
+__all__ = [
+    "PYTHON_WHITESPACE",
+    "clean_text_col",
+    "code_point_length",
+    "html_to_text_col",
+    "strip_whitespace",
+    "unescape_html",
+    "ISO_INSTANT_PATTERN",
+    "parse_iso_instant",
+]
