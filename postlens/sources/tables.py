@@ -10,6 +10,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for a file stream source.
+
+    A file stream needs a folder or a glob; this glob matches the table whether
+    it is one file or a folder of part files.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table; with ``schema`` the columns are declared, never inferred."""
