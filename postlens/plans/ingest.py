@@ -141,6 +141,18 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------- SQL
+
+LANGUAGE_FILTER_SQL = """
+SELECT id, language
+FROM (SELECT id, CASE WHEN language IS NULL OR language = '' THEN 'und' ELSE language END AS language
+      FROM statuses)
+WHERE language IN ('en', 'fr', 'und')
+"""
+
+LABELED_CORPUS_SQL = """
+SELECT target, text FROM labeled_posts
+"""
+
 # Topic decoding stated in plain SQL over ``feed_messages``: a payload is used
 # only when it is a JSON object; counts must be JSON integers; a time must be
 # ISO-8601 with 'Z' or an offset.
