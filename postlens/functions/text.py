@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,18 +49,40 @@ def strip_whitespace(col: Column) -> Column:
     return F.btrim(col, F.lit(PYTHON_WHITESPACE))
 
 
+def strip_markup(col: Column) -> Column:
+    """Null or empty gives ''; line break tags become newlines; other tags vanish."""
+    text = F.coalesce(col, F.lit(""))
+    text = F.regexp_replace(text, BR_TAG, "\n")
+    return F.regexp_replace(text, ANY_TAG, "")
+
+
+def decode_entities(col: Column) -> Column:
+    """Decode character references once; only text containing '&' is sent to Python."""
+    return F.coalesce(unescape_html(F.when(F.instr(col, "&") > 0, col)), col)
+
+
 def html_to_text_col(col: Column) -> Column:
-    """Plain text of an HTML body.
+    """Plain text of an HTML body, as one expression.
 
     Null or empty gives ''. Line break tags become newlines, other tags vanish
     without a separator, character references are decoded once, and outer white
-    space is stripped. Script and style bodies stay as text.
+    space is stripped. Script and style bodies stay as text. Prefer
+    ``with_html_text`` on a DataFrame: it evaluates the tag removal once.
     """
-    text = F.coalesce(col, F.lit(""))
-    text = F.regexp_replace(text, BR_TAG, "\n")
-    text = F.regexp_replace(text, ANY_TAG, "")
-    text = F.when(F.instr(text, "&") > 0, unescape_html(text)).otherwise(text)
-    return strip_whitespace(text)
+    return strip_whitespace(decode_entities(strip_markup(col)))
+
+
+def with_html_text(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add column ``out``, the plain text of HTML column ``src``.
+
+    Tag removal is materialised in its own projection, so the regular
+    expressions run once per row even though decoding references the result
+    twice (the Python decoder's input and the fallback for text without '&').
+    """
+    stripped = f"__{out}_markup_free"
+    return (df.withColumn(stripped, strip_markup(F.col(src)))
+              .withColumn(out, strip_whitespace(decode_entities(F.col(stripped))))
+              .drop(stripped))
 
 
 def code_point_length(col: Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import html_to_text_col
+from postlens.functions.text import with_html_text
 from postlens.functions.time import parse_iso_instant
 from postlens.schemas import MESSAGE, MESSAGE_FIELDS, POST_COLUMNS
 
@@ -48,6 +48,7 @@ def normalize_status(statuses: DataFrame, ingest_time: Column | None = None) ->
     """
     fallback = ingest_time if ingest_time is not None else F.col("received_at")
     parsed = parse_iso_instant(F.col("created_at"))
+    statuses = with_html_text(statuses, "content", "__content_text")
     return statuses.select(
         F.col("id"),
         F.when(F.col("created_at").isNull(), fallback).otherwise(parsed).alias("created_at"),
@@ -56,7 +57,7 @@ def normalize_status(statuses: DataFrame, ingest_time: Column | None = None) ->
         F.when(F.col("language").isNull() | (F.col("language") == ""), F.lit("und"))
          .otherwise(F.col("language")).alias("language"),
         F.coalesce(F.col("content"), F.lit("")).alias("content_html"),
-        html_to_text_col(F.col("content")).alias("content"),
+        F.col("__content_text").alias("content"),
         F.coalesce(F.transform("tags", lambda t: F.coalesce(t["name"], F.lit(""))),
                    F.array().cast("array<string>")).alias("hashtags"),
         F.coalesce(F.col("favourites_count"), F.lit(0)).alias("favourites"),

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.text import html_to_text_col
+from postlens.functions.text import with_html_text
 from postlens.operators import ingest as I
 from postlens.operators.reports import hashtags_by_hour
 from postlens.plans.common import prepare
@@ -45,8 +45,8 @@ def read_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain text of every status body."""
     prepare(spark)
-    return _statuses(spark, data_dir).select(
-        "id", "content", html_to_text_col(F.col("content")).alias("content_txt"))
+    statuses = _statuses(spark, data_dir).select("id", "content")
+    return with_html_text(statuses, "content", "content_txt")
 
 
 def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
