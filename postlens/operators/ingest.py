@@ -82,6 +82,11 @@ def valid_statuses(statuses: DataFrame) -> DataFrame:
     return statuses.where(status_reject_reason(statuses).isNull())
 
 
+def dead_letter(statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw statuses into ``(valid statuses, rejected rows with reason and payload)``."""
+    return valid_statuses(statuses), dead_letter_statuses(statuses)
+
+
 def _normalised(values: Iterable[str], lower: bool) -> list[str]:
     out = []
     for value in values:

@@ -4,7 +4,8 @@
 * ``start_lang_windows`` -- per-window, per-language counts and mean length
 * ``start_user_windows`` -- per-window, per-user mean length
 * ``start_feed_ingest``  -- raw statuses to published messages and errors
-* ``start_all``          -- the three topic jobs together, each with its own checkpoint
+* ``run_streams``        -- the three topic jobs together, each with its own checkpoint
+* ``stream_to_table``    -- any stream into an exactly-once batch-id table
 
 Each job writes through ``foreachBatch`` into tables partitioned by batch id
 (see ``sinks``), so the checkpoint plus the sink give exactly-once tables: a
@@ -80,6 +81,24 @@ class Trigger:
         return writer
 
 
+# --------------------------------------------------------------------------- sinks
+
+def stream_to_table(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
+                    trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
+    """Write every micro-batch of ``stream`` into the table at ``path``.
+
+    Each batch goes into its own batch-id partition, replaced if the batch is
+    delivered again, so the table is exactly-once together with the checkpoint.
+    In update mode the table is a changelog (see ``latest_per_key``).
+    """
+    writer = (stream.writeStream.outputMode(output_mode)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: write_batch(df, path, bid)))
+    if name:
+        writer = writer.queryName(name)
+    return trigger.apply(writer).start()
+
+
 # --------------------------------------------------------------------------- archive
 
 def write_archive_batch(entries: DataFrame, batch_id: int, archive_path: str,
@@ -125,12 +144,7 @@ def topic_posts(entries: DataFrame) -> DataFrame:
 
 def _start_changelog(metrics: DataFrame, changelog_path: str, checkpoint: str,
                      trigger: Trigger, name: str | None) -> StreamingQuery:
-    writer = (metrics.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_batch(df, changelog_path, bid)))
-    if name:
-        writer = writer.queryName(name)
-    return trigger.apply(writer).start()
+    return stream_to_table(metrics, changelog_path, checkpoint, "update", trigger, name)
 
 
 def start_lang_windows(entries: DataFrame, changelog_path: str, checkpoint: str,
@@ -195,22 +209,27 @@ class TopicJobPaths:
         return f"{self.root}/checkpoints/{job}"
 
 
-def start_all(source, paths: TopicJobPaths, duration: str = "1 minute",
-              watermark: str | None = None, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
+def run_streams(source, paths: TopicJobPaths, duration: str = "1 minute",
+                watermark: str | None = None, trigger: Trigger = Trigger(),
+                await_any: bool = False) -> list[StreamingQuery]:
     """Start the archive and both window jobs from one source definition.
 
     ``source`` is a function returning the topic stream; each job reads it on
     its own and resumes from its own checkpoint, so one job can be restarted or
     fall behind without touching the others. Wait on them with
-    ``spark.streams.awaitAnyTermination()``.
+    ``spark.streams.awaitAnyTermination()``, or pass ``await_any`` to block
+    until the first of them ends.
     """
-    return [
+    queries = [
         start_archive(source(), paths.archive, paths.quarantine, paths.checkpoint("archive"), trigger),
         start_lang_windows(source(), paths.lang_changelog, paths.checkpoint("lang_windows"),
                            duration, watermark, trigger),
         start_user_windows(source(), paths.user_changelog, paths.checkpoint("user_windows"),
                            duration, watermark, trigger),
     ]
+    if await_any:
+        queries[0].sparkSession.streams.awaitAnyTermination()
+    return queries
 
 
 # --------------------------------------------------------------------------- feed
@@ -257,7 +276,4 @@ def read_status_errors(spark: SparkSession, errors_path: str) -> DataFrame:
 def start_payload_copy(entries: DataFrame, path: str, checkpoint: str,
                        trigger: Trigger = Trigger()) -> StreamingQuery:
     """Copy ``partition, offset, value`` (payload as text) of every entry to a table."""
-    writer = (entry_text(entries).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_batch(df, path, bid)))
-    return trigger.apply(writer).start()
+    return stream_to_table(entry_text(entries), path, checkpoint, "append", trigger)

@@ -120,7 +120,7 @@ def test_tokenizer_edges(spark):
     rows = S.tokenize(df).select("tokens").collect()
     assert rows[0].tokens == ["caf", "don", "t", "t", "a_b"] and rows[1].tokens == []
     cleaned = spark.createDataFrame([("see http://a.b/c #Tag me@x.org HTTP://X",)], "text string")
-    assert S.with_clean_text(cleaned).first().clean == "see" + " " * 5 + "me" + " " * 2 + "http://x"
+    assert S.clean_text(cleaned).first().clean == "see" + " " * 5 + "me" + " " * 2 + "http://x"
 
 
 def test_idf_on_tiny_corpus(spark):

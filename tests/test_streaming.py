@@ -93,7 +93,7 @@ def test_window_streams_over_many_batches_equal_batch(spark, sf001, tmp_dir):
     landing = f"{tmp_dir}/landing"
     land(f"{sf001}/feed_messages.parquet", landing, 4, sort_by="timestamp")
     paths = J.TopicJobPaths(f"{tmp_dir}/run")
-    queries = J.start_all(lambda: read_message_stream(spark, path=landing, max_files_per_trigger=1),
+    queries = J.run_streams(lambda: read_message_stream(spark, path=landing, max_files_per_trigger=1),
                           paths, trigger=J.Trigger(available_now=True))
     for q in queries:
         drain(q)
