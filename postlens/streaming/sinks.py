@@ -47,3 +47,37 @@ def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
               .agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v")))
     ordered = [c for c in changelog.columns if c != BATCH_ID]
     return latest.select(*[F.col(c) if c in keys else F.col(f"v.{c}").alias(c) for c in ordered])
+
+
+def snapshot_latest(spark: SparkSession, changelog_path: str, snapshot_path: str,
+                    keys: list[str], schema: T.StructType) -> int | None:
+    """Write the current value of every key to a new snapshot table.
+
+    The snapshot records the last batch id it covers; ``latest_from_snapshot``
+    then reads the snapshot plus only the newer changelog partitions (pruned
+    on ``batch_id``), so the cost of the current view stops growing with the
+    stream's age. The changelog itself is left untouched. Returns the batch id
+    covered, or None when the changelog is empty.
+    """
+    changelog = read_batches(spark, changelog_path, schema, with_batch_id=True)
+    upto = changelog.agg(F.max(BATCH_ID)).first()[0]
+    if upto is None:
+        return None
+    current = latest_per_key(changelog.where(F.col(BATCH_ID) <= upto), keys)
+    current.withColumn(BATCH_ID, F.lit(upto).cast("long")).write.mode("overwrite").parquet(snapshot_path)
+    return upto
+
+
+def latest_from_snapshot(spark: SparkSession, changelog_path: str, snapshot_path: str,
+                         keys: list[str], schema: T.StructType) -> DataFrame:
+    """Current value of every key from a snapshot and the changelog batches after it."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    try:
+        snapshot = spark.read.schema(full).parquet(snapshot_path)
+        upto = snapshot.agg(F.max(BATCH_ID)).first()[0]
+    except AnalysisException:
+        snapshot, upto = spark.createDataFrame([], full), None
+    newer = read_batches(spark, changelog_path, schema, with_batch_id=True)
+    if upto is not None:
+        newer = newer.where(F.col(BATCH_ID) > upto)
+    return latest_per_key(snapshot.unionByName(newer), keys)

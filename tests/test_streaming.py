@@ -153,3 +153,28 @@ def test_feed_ingest_stream_equals_batch(spark, odd, tmp_dir):
     assert got == want
     errors = J.read_status_errors(spark, f"{tmp_dir}/errors").count()
     assert errors == PI.dead_letter_statuses(spark, odd).count()
+
+
+def test_snapshot_then_newer_batches_give_the_latest_view(spark, sf001, tmp_dir):
+    from postlens.streaming.sinks import latest_from_snapshot, snapshot_latest
+    landing = f"{tmp_dir}/landing"
+    files = land(f"{sf001}/feed_messages.parquet", landing, 4, sort_by="timestamp")
+    staged = f"{tmp_dir}/staged"
+    os.makedirs(staged)
+    for path in files[2:]:
+        os.replace(path, f"{staged}/{os.path.basename(path)}")
+    changelog, snapshot, chk = f"{tmp_dir}/changelog", f"{tmp_dir}/snapshot", f"{tmp_dir}/chk"
+
+    def run():
+        source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+        drain(J.start_lang_windows(source, changelog, chk, trigger=J.Trigger(available_now=True)))
+
+    run()
+    keys = ["window_start", "lang"]
+    assert snapshot_latest(spark, changelog, snapshot, keys, J.LANG_WINDOW) == 1
+    for path in files[2:]:
+        os.replace(f"{staged}/{os.path.basename(path)}", path)
+        os.utime(path, None)
+    run()
+    current = latest_from_snapshot(spark, changelog, snapshot, keys, J.LANG_WINDOW)
+    assert_same_rows(current, PI.MESSAGE_LANG_WINDOW_SQL, sf001)
