@@ -31,3 +31,31 @@ def test_report_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
 def test_report_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def test_nightly_job_writes_all_reports_and_overwrites(spark, sf001, tmp_dir):
+    from postlens.sources.tables import read_posts
+    posts = read_posts(spark, sf001)
+    P.run_batch_reports(spark, posts, tmp_dir)
+    paths = P.run_batch_reports(spark, posts, tmp_dir)
+    sql = {
+        "active_users": P.ACTIVE_USERS_SQL,
+        "hashtags_by_hour": P.HASHTAG_HOUR_SQL,
+        "top_hashtag": P.TOP_HASHTAG_SQL,
+        "posts_per_day": P.POSTS_PER_DAY_SQL,
+        "avg_length_per_day": P.AVG_LENGTH_PER_DAY_SQL,
+        "posts_by_lang_per_day": P.POSTS_BY_LANG_PER_DAY_SQL,
+    }
+    assert set(paths) == set(sql)
+    for name, path in paths.items():
+        assert_same_rows(spark.read.parquet(path), sql[name], sf001)
+
+
+def test_daily_counts_sum_to_archive_rows(spark, sf001):
+    total = spark.read.parquet(f"{sf001}/posts_archive.parquet").count()
+    assert sum(r.posts_count for r in P.daily_posts_report(spark, sf001).collect()) == total
+    by_lang = P.daily_lang_report(spark, sf001).groupBy("day").sum("posts_count").collect()
+    per_day = {r.day: r.posts_count for r in P.daily_posts_report(spark, sf001).collect()}
+    assert {r[0]: r[1] for r in by_lang} == per_day
+    top = P.top_hashtags(spark, sf001).first()
+    assert tuple(P.top_hashtag_report(spark, sf001).first()) == (top.hashtag, top.n)

@@ -196,3 +196,11 @@ def test_sampled_training(spark, sf001):
     n = P.binarize_labels(spark, sf001).count()
     assert abs(row.n_sample - 0.1 * n) <= 3 * math.sqrt(0.09 * n)
     assert row.n_train + row.n_test == row.n_sample
+
+
+def test_scoring_twice_overwrites(spark, sf001, tmp_dir):
+    model = P.trained_model(spark, sf001)
+    posts = spark.read.parquet(f"{sf001}/posts_archive.parquet")
+    P.score_and_store(spark, model, posts, f"{tmp_dir}/scored")
+    again = P.score_and_store(spark, model, posts, f"{tmp_dir}/scored")
+    assert again.count() == posts.where("content_txt IS NOT NULL").count()
