@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.text import with_html_text
+from postlens.functions.time import parse_iso_instant
 from postlens.operators import ingest as I
 from postlens.operators.reports import hashtags_by_hour
 from postlens.plans.common import prepare
@@ -93,13 +94,23 @@ def ingest_statuses(statuses: DataFrame, topic_path: str, errors_path: str,
     return accepted
 
 
+def read_topic_messages(spark: SparkSession, topic_path: str) -> DataFrame:
+    """Published JSON messages read back as flat messages with a typed time."""
+    decoded = I.decode_messages(spark.read.text(topic_path), keep=())
+    return decoded.withColumn(
+        "created_at", parse_iso_instant(F.col("created_at"), offset_required=True))
+
+
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid statuses in wanted languages that mention a keyword, as flat messages."""
+    """Valid statuses in wanted languages that mention a keyword, as flat messages.
+
+    The job writes the accepted messages and the rejected rows once; the result
+    is the published messages read back, not a second run of the ingestion.
+    """
     prepare(spark)
     out = run_dir(spark, "feed_ingest")
     ingest_statuses(_statuses(spark, data_dir), f"{out}/topic", f"{out}/errors")
-    accepted, _ = I.feed_ingest(_statuses(spark, data_dir))
-    return accepted
+    return read_topic_messages(spark, f"{out}/topic")
 
 
 def ingest_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +118,7 @@ def ingest_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     out = run_dir(spark, "ingest_to_archive")
     ingest_statuses(_statuses(spark, data_dir), f"{out}/topic", f"{out}/errors")
-    topic = spark.read.text(f"{out}/topic")
-    return I.archive_rows(I.to_posts(I.decode_messages(topic, keep=())))
+    return I.archive_rows(I.to_posts(I.decode_messages(spark.read.text(f"{out}/topic"), keep=())))
 
 
 def statuses_to_hashtag_report(spark: SparkSession, data_dir: str) -> DataFrame:
