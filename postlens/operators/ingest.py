@@ -176,6 +176,17 @@ def _payload_text(entries: DataFrame) -> Column:
     return F.col("value").cast("string") if dict(entries.dtypes)["value"] == "binary" else F.col("value")
 
 
+def _parse_once(row: Column) -> Column:
+    """Expand a struct of parsed fields into columns through a generator.
+
+    Filters on the parsed fields (a usable time, a present id) cannot be pushed
+    below a generator, so each payload is parsed once; through a plain
+    projection the optimizer would copy the parse into the filter and parse
+    every payload twice.
+    """
+    return F.inline(F.array(row))
+
+
 def decode_messages(entries: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """Parse each entry's JSON payload into the ten message fields, permissively.
 
@@ -185,7 +196,7 @@ def decode_messages(entries: DataFrame, keep: Iterable[str] = ("partition", "off
     """
     keep = [c for c in keep if c in entries.columns]
     parsed = F.from_json(_payload_text(entries), MESSAGE)
-    return entries.select(*keep, parsed.alias("m")).select(*keep, *[f"m.{c}" for c in MESSAGE_FIELDS])
+    return entries.select(*keep, _parse_once(parsed))
 
 
 def to_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -208,26 +219,21 @@ def to_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def message_reject_reason(payload: Column, message_id: Column) -> Column:
-    """``corrupt`` when the payload is not a complete JSON object, else
-    ``missing_id`` when its id is absent or null, else null."""
-    return (F.when(F.json_object_keys(payload).isNull(), F.lit(CORRUPT))
-             .when(message_id.isNull(), F.lit(MISSING_ID)))
-
-
 def route_messages(entries: DataFrame) -> DataFrame:
     """Decode topic entries once and tag each with its reject reason.
 
     Columns: ``partition, offset, payload``, the ten message fields and
-    ``reason`` (null for a usable message). Split it with ``usable_posts`` and
-    ``quarantined``.
+    ``reason``: ``corrupt`` when the payload is not a complete JSON object,
+    else ``missing_id`` when its id is absent or null, else null (usable).
+    Split it with ``usable_posts`` and ``quarantined``.
     """
     text = _payload_text(entries)
     parsed = F.from_json(text, MESSAGE)
-    return (entries
-            .select("partition", "offset", text.alias("payload"), parsed.alias("m"))
-            .select("partition", "offset", "payload", "m.*")
-            .withColumn("reason", message_reject_reason(F.col("payload"), F.col("id"))))
+    row = F.struct(text.alias("payload"), F.json_object_keys(text).alias("keys"), parsed.alias("m"))
+    expanded = entries.select("partition", "offset", _parse_once(row))
+    reason = (F.when(F.col("keys").isNull(), F.lit(CORRUPT))
+               .when(F.col("m.id").isNull(), F.lit(MISSING_ID)))
+    return expanded.select("partition", "offset", "payload", "m.*", reason.alias("reason"))
 
 
 def usable_posts(routed: DataFrame) -> DataFrame:
