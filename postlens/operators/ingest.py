@@ -27,6 +27,18 @@ CORRUPT = "corrupt"
 
 # --------------------------------------------------------------------------- statuses
 
+def _parse_once(row: Column) -> Column:
+    """Expand a struct of derived fields into columns through a generator.
+
+    Filters on the derived fields (a usable time, a present id, a keyword in
+    the text) cannot be pushed below a generator, so each expensive derivation
+    (JSON parsing, HTML conversion) runs once per row; through a plain
+    projection the optimizer would copy it into the filter and run it twice.
+    """
+    return F.inline(F.array(row))
+
+
+
 def status_reject_reason(statuses: DataFrame) -> Column:
     """Why a raw status is rejected, or null when it is valid.
 
@@ -38,6 +50,11 @@ def status_reject_reason(statuses: DataFrame) -> Column:
              .when(bad_time, F.lit(BAD_TIME)))
 
 
+def status_language(col: Column) -> Column:
+    """A status language with null or '' read as 'und'."""
+    return F.when(col.isNull() | (col == ""), F.lit("und")).otherwise(col)
+
+
 def normalize_status(statuses: DataFrame, ingest_time: Column | None = None) -> DataFrame:
     """Flatten nested statuses to the ten message fields, with defaults.
 
@@ -49,13 +66,12 @@ def normalize_status(statuses: DataFrame, ingest_time: Column | None = None) ->
     fallback = ingest_time if ingest_time is not None else F.col("received_at")
     parsed = parse_iso_instant(F.col("created_at"))
     statuses = with_html_text(statuses, "content", "__content_text")
-    return statuses.select(
+    fields = F.struct(
         F.col("id"),
         F.when(F.col("created_at").isNull(), fallback).otherwise(parsed).alias("created_at"),
         F.col("account.acct").alias("username"),
         F.col("account.id").alias("user_id"),
-        F.when(F.col("language").isNull() | (F.col("language") == ""), F.lit("und"))
-         .otherwise(F.col("language")).alias("language"),
+        status_language(F.col("language")).alias("language"),
         F.coalesce(F.col("content"), F.lit("")).alias("content_html"),
         F.col("__content_text").alias("content"),
         F.coalesce(F.transform("tags", lambda t: F.coalesce(t["name"], F.lit(""))),
@@ -63,6 +79,9 @@ def normalize_status(statuses: DataFrame, ingest_time: Column | None = None) ->
         F.coalesce(F.col("favourites_count"), F.lit(0)).alias("favourites"),
         F.coalesce(F.col("reblogs_count"), F.lit(0)).alias("reblogs"),
     )
+    # Through a generator, later filters on the text (keywords) stay above the
+    # HTML conversion instead of being pushed below it and converting twice.
+    return statuses.select(_parse_once(fields))
 
 
 def dead_letter_statuses(statuses: DataFrame) -> DataFrame:
@@ -118,6 +137,14 @@ def keyword_filter(df: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS,
     return df.where(in_text | in_tags)
 
 
+def language_condition(language: Column, langs: Iterable[str] = DEFAULT_LANGS) -> Column:
+    """True when ``language`` equals an allow-list entry exactly (always, for an empty list)."""
+    allowed = _normalised(langs, lower=False)
+    if not allowed:
+        return F.lit(True)
+    return F.coalesce(language.isin(allowed), F.lit(False))
+
+
 def language_filter(df: DataFrame, langs: Iterable[str] = DEFAULT_LANGS,
                     col: str = "language") -> DataFrame:
     """Keep rows whose language equals an allow-list entry exactly.
@@ -125,10 +152,7 @@ def language_filter(df: DataFrame, langs: Iterable[str] = DEFAULT_LANGS,
     Entries are trimmed and blanks dropped; an empty list keeps every row.
     Matching is case-sensitive with no region folding: 'EN' and 'en-GB' fail.
     """
-    allowed = _normalised(langs, lower=False)
-    if not allowed:
-        return df
-    return df.where(F.col(col).isin(allowed))
+    return df.where(language_condition(F.col(col), langs))
 
 
 def feed_ingest(statuses: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS,
@@ -136,12 +160,14 @@ def feed_ingest(statuses: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS,
                 ingest_time: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Raw statuses to ``(accepted messages, rejected rows)``.
 
-    Validation comes first, then the language filter (a cheap comparison) and
-    the keyword filter. Processing never stops at a bad row: it is routed to the
-    rejected output with its reason and payload.
+    Validation comes first, then the language filter on the raw status (a
+    cheap comparison, so HTML is converted only for statuses in a wanted
+    language) and the keyword filter on the converted text. Processing never
+    stops at a bad row: it is routed to the rejected output with its reason
+    and payload.
     """
-    messages = normalize_status(valid_statuses(statuses), ingest_time)
-    accepted = keyword_filter(language_filter(messages, langs), keywords)
+    wanted = valid_statuses(statuses).where(language_condition(status_language(F.col("language")), langs))
+    accepted = keyword_filter(normalize_status(wanted, ingest_time), keywords)
     return accepted, dead_letter_statuses(statuses)
 
 
@@ -176,17 +202,6 @@ def _payload_text(entries: DataFrame) -> Column:
     return F.col("value").cast("string") if dict(entries.dtypes)["value"] == "binary" else F.col("value")
 
 
-def _parse_once(row: Column) -> Column:
-    """Expand a struct of parsed fields into columns through a generator.
-
-    Filters on the parsed fields (a usable time, a present id) cannot be pushed
-    below a generator, so each payload is parsed once; through a plain
-    projection the optimizer would copy the parse into the filter and parse
-    every payload twice.
-    """
-    return F.inline(F.array(row))
-
-
 def decode_messages(entries: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """Parse each entry's JSON payload into the ten message fields, permissively.
 
