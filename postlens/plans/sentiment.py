@@ -24,6 +24,9 @@ from postlens.sources.corpus import read_labeled
 from postlens.sources.tables import read_posts, table_path, write_table
 
 SCORED_TABLE = "posts_sentiment"
+# Bumped whenever the pipeline's stages or parameters change, so a model saved
+# by an older version is never loaded for scoring.
+PIPELINE_VERSION = "clean-tokens-stopwords-tf262144-idf-lr30-v1"
 DAILY_VIEW = "v_sentiment_daily"
 
 
@@ -37,7 +40,7 @@ def _corpus(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> D
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the model trained on the corpus of ``data_dir`` is kept."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{PIPELINE_VERSION}|{data_dir.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/postlens-models/sentiment-{key}"
 
 
