@@ -20,13 +20,27 @@ DEFAULT_CONF = {
 }
 
 
+# For the long-running streams: window state in RocksDB (off-heap, spills to
+# local disk, checkpoints incrementally) instead of executor heap maps.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "postlens",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the package defaults applied."""
+                  conf: dict[str, str] | None = None, streaming: bool = False) -> SparkSession:
+    """Create or get a session with the package defaults applied.
+
+    ``streaming`` adds the RocksDB state store settings; they must be in place
+    before a stream first starts from an empty checkpoint.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(STREAMING_CONF if streaming else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
