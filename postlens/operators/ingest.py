@@ -79,9 +79,7 @@ def normalize_status(statuses: DataFrame, ingest_time: Column | None = None) ->
         F.coalesce(F.col("favourites_count"), F.lit(0)).alias("favourites"),
         F.coalesce(F.col("reblogs_count"), F.lit(0)).alias("reblogs"),
     )
-    # Through a generator, later filters on the text (keywords) stay above the
-    # HTML conversion instead of being pushed below it and converting twice.
-    return statuses.select(_parse_once(fields))
+    return statuses.select(fields.alias("m")).select("m.*")
 
 
 def dead_letter_statuses(statuses: DataFrame) -> DataFrame:
@@ -126,6 +124,10 @@ def keyword_filter(df: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS,
     words = _normalised(keywords, lower=True)
     if not words:
         return df
+    # The text is usually derived (HTML converted by a Python UDF); through a
+    # generator the filter stays above that derivation instead of being copied
+    # below it, so each body is converted once.
+    df = df.select(_parse_once(F.struct(*[F.col(c) for c in df.columns])))
     text = F.lower(F.col(text_col))
     in_text = F.lit(False)
     for word in words:
