@@ -27,7 +27,7 @@ CORRUPT = "corrupt"
 
 # --------------------------------------------------------------------------- statuses
 
-def _parse_once(row: Column) -> Column:
+def _expand_once(row: Column) -> Column:
     """Expand a struct of derived fields into columns through a generator.
 
     Filters on the derived fields (a usable time, a present id, a keyword in
@@ -38,7 +38,6 @@ def _parse_once(row: Column) -> Column:
     return F.inline(F.array(row))
 
 
-
 def status_reject_reason(statuses: DataFrame) -> Column:
     """Why a raw status is rejected, or null when it is valid.
 
@@ -126,17 +125,19 @@ def keyword_filter(df: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS,
         return df
     # The text is usually derived (HTML converted by a Python UDF); through a
     # generator the filter stays above that derivation instead of being copied
-    # below it, so each body is converted once.
-    df = df.select(_parse_once(F.struct(*[F.col(c) for c in df.columns])))
-    text = F.lower(F.col(text_col))
+    # below it, so each body is converted, and lower-cased, once.
+    columns = df.columns
+    lowered = "__keyword_text"
+    df = df.select(_expand_once(F.struct(*[F.col(c) for c in columns],
+                                         F.lower(F.col(text_col)).alias(lowered))))
     in_text = F.lit(False)
     for word in words:
-        in_text = in_text | F.coalesce(text.contains(word), F.lit(False))
+        in_text = in_text | F.coalesce(F.col(lowered).contains(word), F.lit(False))
     wanted = F.array(*[F.lit(w) for w in words])
     in_tags = F.coalesce(
         F.exists(F.col(tags_col), lambda tag: F.array_contains(wanted, F.lower(tag))),
         F.lit(False))
-    return df.where(in_text | in_tags)
+    return df.where(in_text | in_tags).select(*columns)
 
 
 def language_condition(language: Column, langs: Iterable[str] = DEFAULT_LANGS) -> Column:
@@ -213,7 +214,7 @@ def decode_messages(entries: DataFrame, keep: Iterable[str] = ("partition", "off
     """
     keep = [c for c in keep if c in entries.columns]
     parsed = F.from_json(_payload_text(entries), MESSAGE)
-    return entries.select(*keep, _parse_once(parsed))
+    return entries.select(*keep, _expand_once(parsed))
 
 
 def to_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -247,7 +248,7 @@ def route_messages(entries: DataFrame) -> DataFrame:
     text = _payload_text(entries)
     parsed = F.from_json(text, MESSAGE)
     row = F.struct(text.alias("payload"), F.json_object_keys(text).alias("keys"), parsed.alias("m"))
-    expanded = entries.select("partition", "offset", _parse_once(row))
+    expanded = entries.select("partition", "offset", _expand_once(row))
     reason = (F.when(F.col("keys").isNull(), F.lit(CORRUPT))
                .when(F.col("m.id").isNull(), F.lit(MISSING_ID)))
     return expanded.select("partition", "offset", "payload", "m.*", reason.alias("reason"))
