@@ -64,6 +64,12 @@ STATUS_ERROR = T.StructType([
 
 MESSAGE_TEXT = T.StructType([T.StructField("value", T.StringType())])
 
+PAYLOAD = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("value", T.StringType()),
+])
+
 
 @dataclass
 class Trigger:
@@ -277,3 +283,8 @@ def start_payload_copy(entries: DataFrame, path: str, checkpoint: str,
                        trigger: Trigger = Trigger()) -> StreamingQuery:
     """Copy ``partition, offset, value`` (payload as text) of every entry to a table."""
     return stream_to_table(entry_text(entries), path, checkpoint, "append", trigger)
+
+
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Entries copied by ``start_payload_copy``: partition, offset and payload text."""
+    return read_batches(spark, path, PAYLOAD)
