@@ -204,3 +204,16 @@ def test_scoring_twice_overwrites(spark, sf001, tmp_dir):
     P.score_and_store(spark, model, posts, f"{tmp_dir}/scored")
     again = P.score_and_store(spark, model, posts, f"{tmp_dir}/scored")
     assert again.count() == posts.where("content_txt IS NOT NULL").count()
+
+
+def test_scoring_without_cleaning_sees_raw_text(spark, sf001):
+    model = P.trained_model(spark, sf001)
+    posts = spark.createDataFrame(
+        # Made-up posts for the test: the mention and link differ, the words do not.
+        [("1", None, "u", "en", "great day @someone http://x.example/a"),
+         ("2", None, "u", "en", "great day @other http://y.example/b")],
+        "id string, created_at timestamp, username string, lang string, content_txt string")
+    cleaned = [r.prob_pos for r in S.score_posts(model, posts).collect()]
+    raw = [r.prob_pos for r in S.score_posts(model, posts, clean=False).collect()]
+    assert cleaned[0] == cleaned[1]
+    assert all(0.0 <= p <= 1.0 for p in raw)
