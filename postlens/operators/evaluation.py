@@ -20,10 +20,12 @@ def evaluate_auc(predictions: DataFrame, label_col: str = "label", score_col: st
     """Area under the ROC curve; ties in score count one half.
 
     ``num_bins=0`` is exact; a positive value groups the curve into at most that
-    many thresholds (MLlib's default is 1,000). None when a class is absent.
+    many thresholds (MLlib's default is 1,000). Rows without a label or a score
+    cannot be ranked and are left out. None when a class is absent.
     """
-    scored = predictions.select(F.col(label_col).cast("double").alias("label"),
-                                F.col(score_col).alias("score"))
+    scored = (predictions.select(F.col(label_col).cast("double").alias("label"),
+                                 F.col(score_col).alias("score"))
+              .where(F.col("label").isNotNull() & F.col("score").isNotNull()))
     classes = scored.agg(F.count_if(F.col("label") == 1.0).alias("pos"),
                          F.count_if(F.col("label") == 0.0).alias("neg")).first()
     if not classes["pos"] or not classes["neg"]:
@@ -50,7 +52,7 @@ def confusion_counts(predictions: DataFrame, label_col: str = "label",
 
 def evaluate_accuracy(predictions: DataFrame, label_col: str = "label",
                       prediction_col: str = "prediction") -> DataFrame:
-    """One row: share of predictions equal to the label."""
+    """One row: share of predictions equal to the label (rows with both set)."""
     c = confusion_counts(predictions, label_col, prediction_col)
     total = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
     return c.select(((F.col("tp") + F.col("tn")) / total).cast("double").alias("accuracy"))

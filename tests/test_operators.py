@@ -138,3 +138,10 @@ def test_evaluation_matches_brute_force(spark):
     assert 0.0 <= binned <= 1.0
     one_class = df.where("label = 1.0")
     assert E.evaluate_auc(one_class, score_col="score") is None
+
+
+def test_auc_leaves_out_rows_without_score(spark):
+    rows = [(1.0, 0.9), (0.0, 0.1), (1.0, None), (None, 0.5), (0.0, 0.95)]
+    df = spark.createDataFrame(rows, "label double, score double")
+    assert E.evaluate_auc(df, score_col="score") == pytest.approx(0.5)
+    assert E.evaluate_auc(df, score_col="score", num_bins=1000) == pytest.approx(0.5)
