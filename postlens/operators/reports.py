@@ -4,17 +4,34 @@ All aggregates are declared with ``groupBy().agg()``: Spark aggregates each
 partition first (map-side partial aggregation) and shuffles one row per key and
 partition, so a hot account or tag that holds a third of the rows costs no more
 shuffle than a cold one. Days and hours are UTC buckets; the session time zone
-must be UTC (``postlens.session.use_utc``).
+must be UTC (``postlens.session.use_utc``). When the input already carries
+``day``, ``hour`` and ``post_len`` (``with_time_and_length``) they are used as
+they are, so a narrow persisted projection can feed every report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import code_point_length
 
 
+def _post_len(posts: DataFrame) -> Column:
+    """Text length: the ``post_len`` column when present, else computed."""
+    if "post_len" in posts.columns:
+        return F.col("post_len")
+    return code_point_length(F.col("content_txt"))
+
+
+def _day(posts: DataFrame) -> Column:
+    return F.col("day") if "day" in posts.columns else F.to_date("created_at")
+
+
+def _hour(posts: DataFrame) -> Column:
+    return F.col("hour") if "hour" in posts.columns else F.date_trunc("hour", F.col("created_at"))
+
+
 def with_time_and_length(posts: DataFrame) -> DataFrame:
     """Add ``day`` (UTC date), ``hour`` (time truncated to the UTC hour) and
     ``post_len`` (code points of ``content_txt``, 0 when null)."""
@@ -41,31 +58,33 @@ def active_users(posts: DataFrame, min_posts: int = 5) -> DataFrame:
     """Posts and mean length per username, kept when posts_count >= min_posts."""
     return (posts.groupBy("username")
             .agg(F.count(F.lit(1)).alias("posts_count"),
-                 F.avg(code_point_length(F.col("content_txt"))).alias("avg_len"))
+                 F.avg(_post_len(posts)).alias("avg_len"))
             .where(F.col("posts_count") >= min_posts))
 
 
 def hashtags_by_hour(posts: DataFrame) -> DataFrame:
     """Hashtag occurrences per UTC clock hour (a null time is a null hour)."""
-    tags = explode_hashtags(posts, keep=("created_at",))
-    return (tags.groupBy(F.date_trunc("hour", F.col("created_at")).alias("hour"), "hashtag")
-            .agg(F.count(F.lit(1)).alias("posts_count")))
+    if "hour" in posts.columns:
+        tags = explode_hashtags(posts, keep=("hour",))
+    else:
+        tags = explode_hashtags(posts.withColumn("hour", _hour(posts)), keep=("hour",))
+    return tags.groupBy("hour", "hashtag").agg(F.count(F.lit(1)).alias("posts_count"))
 
 
 def posts_per_day(posts: DataFrame) -> DataFrame:
     """Posts per UTC day; days without posts have no row, a null day has one."""
-    return posts.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("posts_count"))
+    return posts.groupBy(_day(posts).alias("day")).agg(F.count(F.lit(1)).alias("posts_count"))
 
 
 def avg_length_per_day(posts: DataFrame) -> DataFrame:
     """Mean text length per UTC day, null text counting as length 0."""
-    return (posts.groupBy(F.to_date("created_at").alias("day"))
-            .agg(F.avg(code_point_length(F.col("content_txt"))).alias("avg_len")))
+    return (posts.groupBy(_day(posts).alias("day"))
+            .agg(F.avg(_post_len(posts)).alias("avg_len")))
 
 
 def posts_by_lang_per_day(posts: DataFrame) -> DataFrame:
     """Posts per UTC day and exact language value."""
-    return (posts.groupBy(F.to_date("created_at").alias("day"), "lang")
+    return (posts.groupBy(_day(posts).alias("day"), "lang")
             .agg(F.count(F.lit(1)).alias("posts_count")))
 
 

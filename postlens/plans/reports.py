@@ -136,12 +136,16 @@ def run_batch_reports(spark: SparkSession, posts: DataFrame, out_dir: str,
                       min_posts: int = 5) -> dict[str, str]:
     """The nightly job: compute the six archive reports and overwrite their tables.
 
-    Only the five columns the reports use are persisted (in memory, spilling
-    to disk), so the archive is scanned once for all six reports. Returns the
-    path of each written table.
+    The archive is scanned once into a narrow projection that is persisted (in
+    memory, spilling to disk): username, language, hashtags and the derived day,
+    hour and text length -- the text itself is reduced to its length before
+    caching. All six reports read that projection. Returns the path of each
+    written table.
     """
     prepare(spark)
-    narrow = (posts.select("created_at", "username", "lang", "content_txt", "hashtags")
+    narrow = (R.with_time_and_length(posts.select("created_at", "username", "lang", "content_txt",
+                                                  "hashtags"))
+              .select("day", "hour", "username", "lang", "post_len", "hashtags")
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         reports = {
