@@ -81,3 +81,42 @@ def latest_from_snapshot(spark: SparkSession, changelog_path: str, snapshot_path
     if upto is not None:
         newer = newer.where(F.col(BATCH_ID) > upto)
     return latest_per_key(snapshot.unionByName(newer), keys)
+
+
+def compact_batches(spark: SparkSession, batch_path: str, compact_path: str, schema: T.StructType,
+                    partition_by: list[str] | None = None) -> int | None:
+    """Rewrite every batch written so far into one compacted table.
+
+    A stream writes one folder per micro-batch; after months of one-minute
+    batches, listing them dominates every read. The compacted copy holds all
+    batches up to the latest one (keeping ``batch_id`` as a column), written
+    in a new folder, optionally partitioned (e.g. by day); ``read_compacted``
+    then reads it plus only the newer batch folders. The batch folders are left
+    in place for the owner's retention policy. Returns the last batch id
+    covered, or None when nothing was written yet.
+    """
+    batches = read_batches(spark, batch_path, schema, with_batch_id=True)
+    upto = batches.agg(F.max(BATCH_ID)).first()[0]
+    if upto is None:
+        return None
+    writer = batches.where(F.col(BATCH_ID) <= upto).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(compact_path)
+    return upto
+
+
+def read_compacted(spark: SparkSession, batch_path: str, compact_path: str,
+                   schema: T.StructType, with_batch_id: bool = False) -> DataFrame:
+    """All rows: the compacted table plus the batches written after it."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    try:
+        compacted = spark.read.parquet(compact_path).select(*full.fieldNames())
+        upto = compacted.agg(F.max(BATCH_ID)).first()[0]
+    except AnalysisException:
+        compacted, upto = spark.createDataFrame([], full), None
+    newer = read_batches(spark, batch_path, schema, with_batch_id=True)
+    if upto is not None:
+        newer = newer.where(F.col(BATCH_ID) > upto)
+    rows = compacted.unionByName(newer)
+    return rows if with_batch_id else rows.drop(BATCH_ID)

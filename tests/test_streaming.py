@@ -178,3 +178,27 @@ def test_snapshot_then_newer_batches_give_the_latest_view(spark, sf001, tmp_dir)
     run()
     current = latest_from_snapshot(spark, changelog, snapshot, keys, J.LANG_WINDOW)
     assert_same_rows(current, PI.MESSAGE_LANG_WINDOW_SQL, sf001)
+
+
+def test_compacted_archive_plus_newer_batches(spark, sf001, tmp_dir):
+    from postlens.streaming.sinks import compact_batches, read_compacted
+    landing = f"{tmp_dir}/landing"
+    files = land(f"{sf001}/feed_messages.parquet", landing, 3, sort_by="timestamp")
+    staged = f"{tmp_dir}/staged"
+    os.makedirs(staged)
+    os.replace(files[2], f"{staged}/last.parquet")
+    paths = J.TopicJobPaths(f"{tmp_dir}/run")
+
+    def run():
+        source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+        drain(J.start_archive(source, paths.archive, paths.quarantine, paths.checkpoint("archive"),
+                              J.Trigger(available_now=True)))
+
+    compact = f"{tmp_dir}/compact"
+    assert compact_batches(spark, paths.archive, compact, J.POST) is None
+    run()
+    assert compact_batches(spark, paths.archive, compact, J.POST, partition_by=["lang"]) == 1
+    os.replace(f"{staged}/last.parquet", files[2])
+    os.utime(files[2], None)
+    run()
+    assert_same_rows(read_compacted(spark, paths.archive, compact, J.POST), PI.ARCHIVED_MESSAGES_SQL, sf001)
