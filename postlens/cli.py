@@ -16,23 +16,29 @@ import argparse
 import json
 import sys
 
+from postlens.operators.sentiment import binarize_labels, load_model, sample_rows, sentiment_daily
+from postlens.plans.ingest import ingest_statuses
+from postlens.plans.reports import run_batch_reports
+from postlens.plans.sentiment import score_and_store, train_and_save
+from postlens.session import build_session, use_utc
+from postlens.sources.corpus import read_labeled
+from postlens.sources.messages import read_message_stream
+from postlens.sources.report_files import export_report_csv
+from postlens.sources.statuses import read_statuses
+from postlens.streaming.jobs import TopicJobPaths, run_streams, start_feed_ingest
+
 
 def _session(streaming: bool = False):
-    from postlens.session import build_session
     return build_session(app_name="postlens", streaming=streaming)
 
 
 def _reports(args) -> None:
-    from postlens.plans.reports import run_batch_reports
     spark = _session()
     posts = spark.read.parquet(args.posts)
     print(json.dumps(run_batch_reports(spark, posts, args.out, args.min_posts)))
 
 
 def _train(args) -> None:
-    from postlens.operators.sentiment import binarize_labels, sample_rows
-    from postlens.plans.sentiment import train_and_save
-    from postlens.sources.corpus import read_labeled
     spark = _session()
     corpus = binarize_labels(read_labeled(spark, args.corpus, args.format))
     corpus = sample_rows(corpus, args.sample_fraction, seed=args.seed)
@@ -41,10 +47,6 @@ def _train(args) -> None:
 
 
 def _score(args) -> None:
-    from postlens.operators.sentiment import load_model, sentiment_daily
-    from postlens.plans.sentiment import score_and_store
-    from postlens.session import use_utc
-    from postlens.sources.report_files import export_report_csv
     spark = _session()
     use_utc(spark)
     scored = score_and_store(spark, load_model(args.model), spark.read.parquet(args.posts), args.out)
@@ -53,22 +55,17 @@ def _score(args) -> None:
 
 
 def _ingest(args) -> None:
-    from postlens.sources.statuses import read_statuses
     spark = _session()
     if args.stream:
-        from postlens.streaming.jobs import start_feed_ingest
         statuses = read_statuses(spark, args.statuses, streaming=True, fmt=args.format)
         start_feed_ingest(statuses, args.topic, args.errors, args.checkpoint,
                           args.keywords, args.langs).awaitTermination()
     else:
-        from postlens.plans.ingest import ingest_statuses
         ingest_statuses(read_statuses(spark, args.statuses, fmt=args.format), args.topic, args.errors,
                         args.keywords, args.langs)
 
 
 def _streams(args) -> None:
-    from postlens.sources.messages import read_message_stream
-    from postlens.streaming.jobs import TopicJobPaths, run_streams
     spark = _session(streaming=True)
     kafka = None
     if args.kafka_bootstrap:
