@@ -124,18 +124,23 @@ def train_and_save(corpus: DataFrame, path: str, seed: int = 42,
                    max_iter: int = 30, reg_param: float = 0.001) -> tuple[PipelineModel, dict]:
     """Split 80/20, fit on the training part, evaluate on the test part, save.
 
-    The saved model replaces any earlier one at ``path``.
+    Both parts are persisted once: a seeded split sorts each input partition
+    to stay deterministic, and the counts, the fit and the evaluation then
+    reuse the stored parts instead of splitting again. The saved model
+    replaces any earlier one at ``path``.
     """
-    data = corpus.persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = S.train_test_split(corpus, seed=seed)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, test = S.train_test_split(data, seed=seed)
+        n_train, n_test = train.count(), test.count()
         model = S.train_sentiment(train, max_iter, reg_param)
         metrics = evaluate_model(model, test)
-        metrics["n_train"] = train.count()
-        metrics["n_test"] = test.count()
+        metrics["n_train"], metrics["n_test"] = n_train, n_test
         S.save_model(model, path)
     finally:
-        data.unpersist()
+        train.unpersist()
+        test.unpersist()
     return model, metrics
 
 

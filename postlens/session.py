@@ -29,6 +29,23 @@ STREAMING_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` on ``cores`` task slots.
+
+    Scan splits of ``partition_bytes``; as many initial shuffle partitions as
+    scan splits (at least two per core), which adaptive execution then merges
+    toward 128 MB and splits where a key is skewed. Every task's input stays
+    far below executor memory, so aggregations spill rather than fail.
+    """
+    splits = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(splits),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(splits),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "postlens",
                   conf: dict[str, str] | None = None, streaming: bool = False) -> SparkSession:
     """Create or get a session with the package defaults applied.

@@ -145,3 +145,11 @@ def test_auc_leaves_out_rows_without_score(spark):
     df = spark.createDataFrame(rows, "label double, score double")
     assert E.evaluate_auc(df, score_col="score") == pytest.approx(0.5)
     assert E.evaluate_auc(df, score_col="score", num_bins=1000) == pytest.approx(0.5)
+
+
+def test_sizing_conf_scales_with_input():
+    from postlens.session import sizing_conf
+    small = sizing_conf(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = sizing_conf(100 << 40, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
