@@ -217,3 +217,11 @@ def test_scoring_without_cleaning_sees_raw_text(spark, sf001):
     raw = [r.prob_pos for r in S.score_posts(model, posts, clean=False).collect()]
     assert cleaned[0] == cleaned[1]
     assert all(0.0 <= p <= 1.0 for p in raw)
+
+
+def test_pipeline_cleaning_equals_column_cleaning(spark, odd):
+    corpus = P.binarize_labels(spark, odd)
+    staged = S.cleaner().transform(corpus).select("text", "clean").collect()
+    column = S.clean_text(corpus).select("text", "clean").collect()
+    assert Counter(map(tuple, staged)) == Counter(map(tuple, column))
+    assert all(r.clean == py_clean(r.text) for r in column)
