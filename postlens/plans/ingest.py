@@ -76,13 +76,13 @@ def dead_letter_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_statuses(statuses: DataFrame, topic_path: str, errors_path: str,
-                    keywords=I.DEFAULT_KEYWORDS, langs=I.DEFAULT_LANGS) -> DataFrame:
+                    keywords=I.DEFAULT_KEYWORDS, langs=I.DEFAULT_LANGS) -> None:
     """The ingestion job over a batch of statuses.
 
-    Writes rejected rows (reason and payload) as JSON lines to ``errors_path``
-    and every accepted message as one JSON text line to ``topic_path``. The
-    input is persisted once so both outputs come from one scan. Returns the
-    accepted messages.
+    Appends rejected rows (reason and payload) as JSON lines to ``errors_path``
+    and every accepted message as one JSON text line to ``topic_path``, as a
+    topic would receive them. The input is persisted once so both outputs come
+    from one scan. Read the messages back with ``read_topic_messages``.
     """
     cached = statuses.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -91,7 +91,6 @@ def ingest_statuses(statuses: DataFrame, topic_path: str, errors_path: str,
         I.serialize_messages(accepted).write.mode("append").text(topic_path)
     finally:
         cached.unpersist()
-    return accepted
 
 
 def read_topic_messages(spark: SparkSession, topic_path: str) -> DataFrame:
