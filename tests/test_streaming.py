@@ -53,6 +53,15 @@ def test_stream_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (PS.stream_archive, PI.ARCHIVED_MESSAGES_SQL),
+    (PS.stream_message_quarantine, PI.DEAD_LETTER_MESSAGES_SQL),
+    (PS.stream_user_window_avg_length, PI.MESSAGE_USER_WINDOW_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_stream_job_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), sql, odd)
+
+
 def test_archive_over_batches_restart_and_replay(spark, sf001, tmp_dir):
     table = pq.read_table(f"{sf001}/feed_messages.parquet").sort_by("timestamp")
     half = table.num_rows // 2
