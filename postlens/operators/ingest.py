@@ -243,7 +243,9 @@ def route_messages(entries: DataFrame) -> DataFrame:
     Columns: ``partition, offset, payload``, the ten message fields and
     ``reason``: ``corrupt`` when the payload is not a complete JSON object,
     else ``missing_id`` when its id is absent or null, else null (usable).
-    Split it with ``usable_posts`` and ``quarantined``.
+    ``payload`` is kept only for rejected entries, so a persisted batch holds
+    the raw text of the few bad entries, not of every entry. Split it with
+    ``usable_posts`` and ``quarantined``.
     """
     text = _payload_text(entries)
     parsed = F.from_json(text, MESSAGE)
@@ -251,7 +253,9 @@ def route_messages(entries: DataFrame) -> DataFrame:
     expanded = entries.select("partition", "offset", _expand_once(row))
     reason = (F.when(F.col("keys").isNull(), F.lit(CORRUPT))
                .when(F.col("m.id").isNull(), F.lit(MISSING_ID)))
-    return expanded.select("partition", "offset", "payload", "m.*", reason.alias("reason"))
+    return expanded.select("partition", "offset",
+                           F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+                           "m.*", reason.alias("reason"))
 
 
 def usable_posts(routed: DataFrame) -> DataFrame:
