@@ -4,6 +4,8 @@
     spark-submit postlens/cli.py train   --corpus s3://.../labeled_posts --model s3://.../model
     spark-submit postlens/cli.py score   --posts s3://.../posts_archive --model s3://.../model \\
                                          --out s3://.../posts_sentiment --daily-csv s3://.../daily
+    spark-submit postlens/cli.py charts  --scored s3://.../posts_sentiment --posts s3://.../posts_archive \\
+                                         --out s3://.../charts
     spark-submit postlens/cli.py ingest  --statuses s3://.../landed --topic s3://.../topic \\
                                          --errors s3://.../errors [--stream --checkpoint ...]
     spark-submit postlens/cli.py streams --root s3://.../postlens \\
@@ -16,7 +18,14 @@ import argparse
 import json
 import sys
 
-from postlens.operators.sentiment import binarize_labels, load_model, sample_rows, sentiment_daily
+from postlens.operators.reports import top_hashtags
+from postlens.operators.sentiment import (
+    binarize_labels,
+    load_model,
+    sample_rows,
+    sentiment_daily,
+    sentiment_distribution,
+)
 from postlens.plans.ingest import ingest_statuses
 from postlens.plans.reports import run_batch_reports
 from postlens.plans.sentiment import score_and_store, train_and_save
@@ -54,6 +63,17 @@ def _score(args) -> None:
         export_report_csv(sentiment_daily(scored), args.daily_csv)
 
 
+def _charts(args) -> None:
+    spark = _session()
+    use_utc(spark)
+    scored = spark.read.parquet(args.scored)
+    out = args.out.rstrip("/")
+    export_report_csv(sentiment_daily(scored), f"{out}/sentiment_daily")
+    export_report_csv(sentiment_distribution(scored), f"{out}/sentiment_distribution")
+    tags = top_hashtags(spark.read.parquet(args.posts), n=args.top, min_count=args.min_count)
+    export_report_csv(tags, f"{out}/top_hashtags")
+
+
 def _ingest(args) -> None:
     spark = _session()
     if args.stream:
@@ -104,6 +124,14 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--daily-csv")
     s.set_defaults(run=_score)
 
+    c = sub.add_parser("charts", help="export the chart data: daily sentiment, label counts, top hashtags")
+    c.add_argument("--scored", required=True)
+    c.add_argument("--posts", required=True)
+    c.add_argument("--out", required=True)
+    c.add_argument("--top", type=int, default=30)
+    c.add_argument("--min-count", type=int, default=1)
+    c.set_defaults(run=_charts)
+
     i = sub.add_parser("ingest", help="validate, flatten and filter landed statuses")
     i.add_argument("--statuses", required=True)
     i.add_argument("--format", choices=("parquet", "json"), default="json")

@@ -21,6 +21,12 @@ def test_reports_train_and_score(spark, sf0001, tmp_dir, capsys):
         "content_txt IS NOT NULL").count()
     daily = spark.read.option("header", "true").csv(f"{tmp_dir}/daily")
     assert daily.columns == ["day", "n_posts", "n_pos", "n_neg", "n_neu", "avg_prob_pos"]
+    cli.main(["charts", "--scored", f"{tmp_dir}/scored", "--posts", f"{sf0001}/posts_archive.parquet",
+              "--out", f"{tmp_dir}/charts"])
+    dist = spark.read.option("header", "true").csv(f"{tmp_dir}/charts/sentiment_distribution")
+    assert sum(int(r.n) for r in dist.collect()) == scored.count()
+    tags = spark.read.option("header", "true").csv(f"{tmp_dir}/charts/top_hashtags")
+    assert tags.columns == ["hashtag", "n"] and 0 < tags.count() <= 30
 
 
 def test_ingest_batch(spark, sf0001, tmp_dir):
