@@ -94,3 +94,14 @@ def test_keyed_sampling_and_split(spark):
     train, test = S.train_test_split(df, seed=42, key="id")
     assert train.count() + test.count() == 20000
     assert train.join(test, "id").count() == 0
+
+
+def test_jdbc_helpers_without_a_database(spark, odd):
+    import pytest
+    from postlens.sources.jdbc import hashtags_from_json, hashtags_to_json, read_jdbc
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://", "t", user="u", password="p", partition_column="id")
+    archive = spark.read.schema(POST).parquet(f"{odd}/posts_archive.parquet")
+    sent = hashtags_to_json(archive)
+    assert dict(sent.dtypes)["hashtags"] == "string"
+    assert as_multiset(hashtags_from_json(sent).collect()) == as_multiset(archive.collect())
