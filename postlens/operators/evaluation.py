@@ -77,6 +77,21 @@ def evaluate_f1(predictions: DataFrame, label_col: str = "label",
     return c.select(weighted.cast("double").alias("f1"))
 
 
+def rates_from_counts(tp: int, fp: int, tn: int, fn: int) -> dict[str, float | None]:
+    """Accuracy and support-weighted F1 from the four confusion counts."""
+    total = tp + fp + tn + fn
+    if not total:
+        return {"accuracy": None, "f1": None}
+
+    def f1(hit: int, false_alarm: int, miss: int) -> float:
+        precision = hit / (hit + false_alarm) if hit + false_alarm else 0.0
+        recall = hit / (hit + miss) if hit + miss else 0.0
+        return 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+
+    weighted = f1(tp, fp, fn) * (tp + fn) / total + f1(tn, fn, fp) * (tn + fp) / total
+    return {"accuracy": (tp + tn) / total, "f1": weighted}
+
+
 def one_value(spark: SparkSession, name: str, value: float | None) -> DataFrame:
     """A one-row, one-column double DataFrame."""
     schema = T.StructType([T.StructField(name, T.DoubleType())])

@@ -107,17 +107,19 @@ def sample_corpus(spark: SparkSession, data_dir: str, fraction: float = 0.1) ->
 def evaluate_model(model: PipelineModel, test: DataFrame) -> dict[str, float | None]:
     """ROC area (from raw scores), accuracy and weighted F1 on ``test``.
 
-    Predictions are persisted once and shared by the three metrics.
+    Predictions are persisted once; one aggregation gives the four confusion
+    counts behind accuracy and F1, and the ROC area is MLlib's exact sort-based
+    computation.
     """
     predictions = model.transform(test).select("label", "rawPrediction", "prediction")
     predictions = predictions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        counts = E.confusion_counts(predictions).first()
+        rates = E.rates_from_counts(counts["tp"], counts["fp"], counts["tn"], counts["fn"])
         auc = E.evaluate_auc(predictions, score_col="rawPrediction")
-        accuracy = E.evaluate_accuracy(predictions).first()["accuracy"]
-        f1 = E.evaluate_f1(predictions).first()["f1"]
     finally:
         predictions.unpersist()
-    return {"auc": auc, "accuracy": accuracy, "f1": f1}
+    return {"auc": auc, **rates}
 
 
 def train_and_save(corpus: DataFrame, path: str, seed: int = 42,

@@ -153,3 +153,13 @@ def test_sizing_conf_scales_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = sizing_conf(100 << 40, cores=8000)
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_rates_from_counts_match_dataframe_metrics(spark):
+    rows = [(1.0, 1.0)] * 7 + [(1.0, 0.0)] * 3 + [(0.0, 1.0)] * 2 + [(0.0, 0.0)] * 8
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    c = E.confusion_counts(df).first()
+    rates = E.rates_from_counts(c.tp, c.fp, c.tn, c.fn)
+    assert rates["accuracy"] == pytest.approx(E.evaluate_accuracy(df).first().accuracy)
+    assert rates["f1"] == pytest.approx(E.evaluate_f1(df).first().f1)
+    assert rates["f1"] == pytest.approx(brute_f1([(int(y), int(p)) for y, p in rows]))
