@@ -51,7 +51,10 @@ def _train(args) -> None:
     spark = _session()
     corpus = binarize_labels(read_labeled(spark, args.corpus, args.format))
     corpus = sample_rows(corpus, args.sample_fraction, seed=args.seed)
-    _, metrics = train_and_save(corpus, args.model, seed=args.seed)
+    key = None
+    if args.split_by_text:
+        key = "text"
+    _, metrics = train_and_save(corpus, args.model, seed=args.seed, split_key=key)
     print(json.dumps(metrics))
 
 
@@ -115,6 +118,8 @@ def parser() -> argparse.ArgumentParser:
     t.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     t.add_argument("--sample-fraction", type=float, default=1.0)
     t.add_argument("--seed", type=int, default=42)
+    t.add_argument("--split-by-text", action="store_true",
+                   help="split on a hash of the text: no partition sort, repeats stay together")
     t.set_defaults(run=_train)
 
     s = sub.add_parser("score", help="score archived posts and overwrite the scored table")

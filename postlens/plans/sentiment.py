@@ -122,16 +122,18 @@ def evaluate_model(model: PipelineModel, test: DataFrame) -> dict[str, float | N
     return {"auc": auc, **rates}
 
 
-def train_and_save(corpus: DataFrame, path: str, seed: int = 42,
-                   max_iter: int = 30, reg_param: float = 0.001) -> tuple[PipelineModel, dict]:
+def train_and_save(corpus: DataFrame, path: str, seed: int = 42, max_iter: int = 30,
+                   reg_param: float = 0.001, split_key: str | None = None) -> tuple[PipelineModel, dict]:
     """Split 80/20, fit on the training part, evaluate on the test part, save.
 
     Both parts are persisted once: a seeded split sorts each input partition
     to stay deterministic, and the counts, the fit and the evaluation then
     reuse the stored parts instead of splitting again. The saved model
-    replaces any earlier one at ``path``.
+    replaces any earlier one at ``path``. With ``split_key`` (a column) the
+    split is keyed instead: no per-partition sort, the same rows on any layout,
+    and repeated rows sharing a key stay on one side.
     """
-    train, test = S.train_test_split(corpus, seed=seed)
+    train, test = S.train_test_split(corpus, seed=seed, key=split_key)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:

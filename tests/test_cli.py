@@ -33,3 +33,12 @@ def test_ingest_batch(spark, sf0001, tmp_dir):
     cli.main(["ingest", "--statuses", f"{sf0001}/statuses.parquet", "--format", "parquet",
               "--topic", f"{tmp_dir}/topic", "--errors", f"{tmp_dir}/errors"])
     assert spark.read.text(f"{tmp_dir}/topic").count() > 0
+
+
+def test_train_with_keyed_split(spark, sf0001, tmp_dir, capsys):
+    cli.main(["train", "--corpus", f"{sf0001}/labeled_posts.parquet", "--model", f"{tmp_dir}/model",
+              "--split-by-text"])
+    metrics = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    n = spark.read.parquet(f"{sf0001}/labeled_posts.parquet").where(
+        "target IN (0, 4) AND text IS NOT NULL").count()
+    assert metrics["n_train"] + metrics["n_test"] == n
