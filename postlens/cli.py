@@ -71,10 +71,11 @@ def _charts(args) -> None:
     use_utc(spark)
     scored = spark.read.parquet(args.scored)
     out = args.out.rstrip("/")
-    export_report_csv(sentiment_daily(scored), f"{out}/sentiment_daily")
-    export_report_csv(sentiment_distribution(scored), f"{out}/sentiment_distribution")
+    # One row per day, per label (three) and per top tag: small enough for one file each.
+    export_report_csv(sentiment_daily(scored), f"{out}/sentiment_daily", single_file=True)
+    export_report_csv(sentiment_distribution(scored), f"{out}/sentiment_distribution", single_file=True)
     tags = top_hashtags(spark.read.parquet(args.posts), n=args.top, min_count=args.min_count)
-    export_report_csv(tags, f"{out}/top_hashtags")
+    export_report_csv(tags, f"{out}/top_hashtags", single_file=True)
 
 
 def _ingest(args) -> None:

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def export_report_csv(df: DataFrame, path: str) -> None:
+def export_report_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a report as CSV with a header, replacing the folder's contents.
 
-    Dates are written as yyyy-MM-dd and nulls as empty fields.
+    Dates are written as yyyy-MM-dd and nulls as empty fields. ``single_file``
+    writes one part file; use it only for reports of bounded size (one row per
+    day or label, a top-n list), never for per-post tables.
     """
+    if single_file:
+        df = df.coalesce(1)
     (df.write.mode("overwrite")
        .option("header", "true")
        .option("dateFormat", "yyyy-MM-dd")

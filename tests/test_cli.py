@@ -25,6 +25,9 @@ def test_reports_train_and_score(spark, sf0001, tmp_dir, capsys):
               "--out", f"{tmp_dir}/charts"])
     dist = spark.read.option("header", "true").csv(f"{tmp_dir}/charts/sentiment_distribution")
     assert sum(int(r.n) for r in dist.collect()) == scored.count()
+    import os
+    parts = [f for f in os.listdir(f"{tmp_dir}/charts/top_hashtags") if f.endswith(".csv")]
+    assert len(parts) == 1
     tags = spark.read.option("header", "true").csv(f"{tmp_dir}/charts/top_hashtags")
     assert tags.columns == ["hashtag", "n"] and 0 < tags.count() <= 30
 
