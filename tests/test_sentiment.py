@@ -187,7 +187,9 @@ def test_score_job_and_daily_view(spark, sf001):
     daily = P.sentiment_daily_from_model(spark, sf001).collect()
     assert sum(r.n_posts for r in daily) == n_text
     assert all(r.n_pos + r.n_neg + r.n_neu == r.n_posts for r in daily)
-    assert daily[-1].day is None
+    days = [r.day for r in daily]
+    assert None not in days[:-1]
+    assert [d for d in days if d is not None] == sorted(d for d in days if d is not None)
     assert spark.table(P.DAILY_VIEW).count() == len(daily)
 
 
