@@ -211,3 +211,26 @@ def test_compacted_archive_plus_newer_batches(spark, sf001, tmp_dir):
     os.utime(files[2], None)
     run()
     assert_same_rows(read_compacted(spark, paths.archive, compact, J.POST), PI.ARCHIVED_MESSAGES_SQL, sf001)
+
+
+def test_feed_ingest_stream_resumes_without_loss_or_doubles(spark, odd, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    files = land(f"{odd}/statuses.parquet", landing, 3, sort_by="received_at")
+    staged = f"{tmp_dir}/staged"
+    os.makedirs(staged)
+    os.replace(files[2], f"{staged}/last.parquet")
+
+    def run():
+        statuses = read_statuses(spark, landing, streaming=True, max_files_per_trigger=1)
+        drain(J.start_feed_ingest(statuses, f"{tmp_dir}/topic", f"{tmp_dir}/errors", f"{tmp_dir}/chk",
+                                  trigger=J.Trigger(available_now=True)))
+
+    run()
+    os.replace(f"{staged}/last.parquet", files[2])
+    os.utime(files[2], None)
+    run()
+    got = Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                  for r in J.read_published(spark, f"{tmp_dir}/topic").collect())
+    want = Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                   for r in PI.feed_ingest(spark, odd).collect())
+    assert got == want
