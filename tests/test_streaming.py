@@ -234,3 +234,22 @@ def test_feed_ingest_stream_resumes_without_loss_or_doubles(spark, odd, tmp_dir)
     want = Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r)
                    for r in PI.feed_ingest(spark, odd).collect())
     assert got == want
+
+
+def test_payload_copy_resumes_from_checkpoint(spark, sf001, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    files = land(f"{sf001}/feed_messages.parquet", landing, 2, sort_by="timestamp")
+    staged = f"{tmp_dir}/staged"
+    os.makedirs(staged)
+    os.replace(files[1], f"{staged}/last.parquet")
+
+    def run():
+        source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+        drain(J.start_payload_copy(source, f"{tmp_dir}/payloads", f"{tmp_dir}/chk",
+                                   J.Trigger(available_now=True)))
+
+    run()
+    os.replace(f"{staged}/last.parquet", files[1])
+    os.utime(files[1], None)
+    run()
+    assert_same_rows(J.read_payloads(spark, f"{tmp_dir}/payloads"), PI.MESSAGE_PAYLOADS_SQL, sf001)
