@@ -29,6 +29,7 @@ from postlens.operators.sentiment import (
 from postlens.plans.ingest import ingest_statuses
 from postlens.plans.reports import run_batch_reports
 from postlens.plans.sentiment import score_and_store, train_and_save
+from postlens.schemas import POST, SCORED_POST, require_columns
 from postlens.session import build_session, use_utc
 from postlens.sources.corpus import read_labeled
 from postlens.sources.messages import read_message_stream
@@ -44,6 +45,7 @@ def _session(streaming: bool = False):
 def _reports(args) -> None:
     spark = _session()
     posts = spark.read.parquet(args.posts)
+    require_columns(posts, POST)
     print(json.dumps(run_batch_reports(spark, posts, args.out, args.min_posts)))
 
 
@@ -61,7 +63,9 @@ def _train(args) -> None:
 def _score(args) -> None:
     spark = _session()
     use_utc(spark)
-    scored = score_and_store(spark, load_model(args.model), spark.read.parquet(args.posts), args.out)
+    posts = spark.read.parquet(args.posts)
+    require_columns(posts, POST)
+    scored = score_and_store(spark, load_model(args.model), posts, args.out)
     if args.daily_csv:
         export_report_csv(sentiment_daily(scored), args.daily_csv)
 
@@ -69,7 +73,7 @@ def _score(args) -> None:
 def _charts(args) -> None:
     spark = _session()
     use_utc(spark)
-    scored = spark.read.parquet(args.scored)
+    scored = spark.read.schema(SCORED_POST).parquet(args.scored)
     out = args.out.rstrip("/")
     # One row per day, per label (three) and per top tag: small enough for one file each.
     export_report_csv(sentiment_daily(scored), f"{out}/sentiment_daily", single_file=True)

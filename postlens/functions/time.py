@@ -31,8 +31,3 @@ def parse_iso_instant(col: Column, offset_required: bool = False) -> Column:
         usable = shaped
         as_utc = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(usable, as_utc.try_cast("timestamp")).otherwise(F.lit(None).cast("timestamp"))
-
-
-def is_iso_datetime(col: Column) -> Column:
-    """True when non-null text is an ISO-8601 date-time that parses."""
-    return parse_iso_instant(col, offset_required=False).isNotNull()
