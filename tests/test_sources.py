@@ -105,3 +105,11 @@ def test_jdbc_helpers_without_a_database(spark, odd):
     sent = hashtags_to_json(archive)
     assert dict(sent.dtypes)["hashtags"] == "string"
     assert as_multiset(hashtags_from_json(sent).collect()) == as_multiset(archive.collect())
+
+
+def test_require_columns_names_what_is_missing(spark):
+    import pytest
+    from postlens.schemas import require_columns
+    df = spark.createDataFrame([("1",)], "id string")
+    with pytest.raises(ValueError, match="created_at"):
+        require_columns(df, POST)
