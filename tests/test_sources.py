@@ -113,3 +113,14 @@ def test_require_columns_names_what_is_missing(spark):
     df = spark.createDataFrame([("1",)], "id string")
     with pytest.raises(ValueError, match="created_at"):
         require_columns(df, POST)
+
+
+def test_keyed_sample_matches_sql(spark):
+    import duckdb
+    df = spark.range(5000).withColumn("text", F.lit("t"))
+    got = sorted(r.id for r in S.sample_rows(df, 0.1, seed=42, key="id").collect())
+    want = sorted(r[0] for r in duckdb.sql("""
+        SELECT id FROM range(5000) t(id)
+        WHERE CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT)
+              / 4294967296.0 < 0.1""").fetchall())
+    assert got == want
