@@ -98,11 +98,14 @@ def _streams(args) -> None:
     kafka = None
     if args.kafka_bootstrap:
         kafka = {"kafka.bootstrap.servers": args.kafka_bootstrap, "subscribe": args.kafka_topic}
+        if args.max_offsets_per_trigger:
+            kafka["maxOffsetsPerTrigger"] = str(args.max_offsets_per_trigger)
 
     def source():
         if kafka:
             return read_message_stream(spark, kafka=kafka, starting=args.starting)
-        return read_message_stream(spark, path=args.topic_path)
+        return read_message_stream(spark, path=args.topic_path,
+                                   max_files_per_trigger=args.max_files_per_trigger)
 
     run_streams(source, TopicJobPaths(args.root), args.window, args.watermark, await_any=True)
 
@@ -161,6 +164,10 @@ def parser() -> argparse.ArgumentParser:
     st.add_argument("--starting", choices=("latest", "earliest"), default="latest")
     st.add_argument("--window", default="1 minute")
     st.add_argument("--watermark")
+    st.add_argument("--max-offsets-per-trigger", type=int, default=None,
+                    help="bound each micro-batch read from Kafka")
+    st.add_argument("--max-files-per-trigger", type=int, default=64,
+                    help="bound each micro-batch read from landed dumps")
     st.set_defaults(run=_streams)
     return p
 
