@@ -45,3 +45,14 @@ def test_train_with_keyed_split(spark, sf0001, tmp_dir, capsys):
     n = spark.read.parquet(f"{sf0001}/labeled_posts.parquet").where(
         "target IN (0, 4) AND text IS NOT NULL").count()
     assert metrics["n_train"] + metrics["n_test"] == n
+
+
+def test_streams_once_over_landed_dumps(spark, sf0001, tmp_dir):
+    from postlens.plans.ingest import ARCHIVED_MESSAGES_SQL
+    from postlens.sources.tables import stream_path
+    from postlens.streaming import jobs as J
+    cli.main(["streams", "--root", f"{tmp_dir}/streams", "--once",
+              "--topic-path", stream_path(sf0001, "feed_messages")])
+    paths = J.TopicJobPaths(f"{tmp_dir}/streams")
+    assert_same_rows(J.read_archive(spark, paths.archive), ARCHIVED_MESSAGES_SQL, sf0001)
+    assert J.latest_lang_windows(spark, paths.lang_changelog).count() > 0
