@@ -35,7 +35,7 @@ from postlens.sources.corpus import read_labeled
 from postlens.sources.messages import read_message_stream
 from postlens.sources.report_files import export_report_csv
 from postlens.sources.statuses import read_statuses
-from postlens.streaming.jobs import Trigger, TopicJobPaths, run_streams, start_feed_ingest
+from postlens.streaming.jobs import Trigger, TopicJobPaths, run_streams, start_feed_ingest, start_scoring
 
 
 def _session(streaming: bool = False):
@@ -107,13 +107,18 @@ def _streams(args) -> None:
         return read_message_stream(spark, path=args.topic_path,
                                    max_files_per_trigger=args.max_files_per_trigger)
 
+    trigger = Trigger(available_now=True) if args.once else Trigger()
+    paths = TopicJobPaths(args.root)
+    queries = run_streams(source, paths, args.window, args.watermark, trigger=trigger)
+    if args.score_model:
+        queries.append(start_scoring(source(), load_model(args.score_model),
+                                     f"{paths.root}/tables/posts_sentiment", paths.checkpoint("scoring"),
+                                     trigger))
     if args.once:
-        queries = run_streams(source, TopicJobPaths(args.root), args.window, args.watermark,
-                              trigger=Trigger(available_now=True))
         for query in queries:
             query.awaitTermination()
-        return
-    run_streams(source, TopicJobPaths(args.root), args.window, args.watermark, await_any=True)
+    else:
+        spark.streams.awaitAnyTermination()
 
 
 def parser() -> argparse.ArgumentParser:
@@ -170,6 +175,7 @@ def parser() -> argparse.ArgumentParser:
     st.add_argument("--starting", choices=("latest", "earliest"), default="latest")
     st.add_argument("--window", default="1 minute")
     st.add_argument("--watermark")
+    st.add_argument("--score-model", help="also score new posts with the model saved here")
     st.add_argument("--once", action="store_true",
                     help="drain everything available, then stop (for scheduled catch-up runs)")
     st.add_argument("--max-offsets-per-trigger", type=int, default=None,

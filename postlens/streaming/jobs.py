@@ -4,6 +4,7 @@
 * ``start_lang_windows`` -- per-window, per-language counts and mean length
 * ``start_user_windows`` -- per-window, per-user mean length
 * ``start_feed_ingest``  -- raw statuses to published messages and errors
+* ``start_scoring``      -- sentiment scores of new posts as they arrive
 * ``run_streams``        -- the three topic jobs together, each with its own checkpoint
 * ``stream_to_table``    -- any stream into an exactly-once batch-id table
 
@@ -28,8 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.time import parse_iso_instant
 from postlens.operators import ingest as I
+from postlens.operators.sentiment import score_posts
 from postlens.operators.windows import window_lang_metrics, window_user_avg_length
-from postlens.schemas import FLAT_MESSAGE, POST
+from postlens.schemas import FLAT_MESSAGE, POST, SCORED_POST
 from postlens.sources.messages import entry_text
 from postlens.streaming.sinks import latest_per_key, read_batches, write_batch
 
@@ -238,6 +240,25 @@ def run_streams(source, paths: TopicJobPaths, duration: str = "1 minute",
     return queries
 
 
+# --------------------------------------------------------------------------- scoring
+
+def start_scoring(entries: DataFrame, model, path: str, checkpoint: str,
+                  trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
+    """Score usable topic entries as they arrive, into an exactly-once table.
+
+    Every stage of the sentiment pipeline is row-wise, so the fitted model runs
+    on the stream unchanged: new posts are scored once, instead of re-scoring
+    the whole archive on every batch run.
+    """
+    routed = I.route_messages(entries)
+    posts = I.archive_rows(I.usable_posts(routed))
+    return stream_to_table(score_posts(model, posts), path, checkpoint, "append", trigger, name)
+
+
+def read_scored(spark: SparkSession, path: str) -> DataFrame:
+    return read_batches(spark, path, SCORED_POST)
+
+
 # --------------------------------------------------------------------------- feed
 
 def write_ingest_batch(statuses: DataFrame, batch_id: int, topic_path: str, errors_path: str,

@@ -51,8 +51,11 @@ def test_streams_once_over_landed_dumps(spark, sf0001, tmp_dir):
     from postlens.plans.ingest import ARCHIVED_MESSAGES_SQL
     from postlens.sources.tables import stream_path
     from postlens.streaming import jobs as J
-    cli.main(["streams", "--root", f"{tmp_dir}/streams", "--once",
+    cli.main(["train", "--corpus", f"{sf0001}/labeled_posts.parquet", "--model", f"{tmp_dir}/model"])
+    cli.main(["streams", "--root", f"{tmp_dir}/streams", "--once", "--score-model", f"{tmp_dir}/model",
               "--topic-path", stream_path(sf0001, "feed_messages")])
     paths = J.TopicJobPaths(f"{tmp_dir}/streams")
     assert_same_rows(J.read_archive(spark, paths.archive), ARCHIVED_MESSAGES_SQL, sf0001)
     assert J.latest_lang_windows(spark, paths.lang_changelog).count() > 0
+    scored = J.read_scored(spark, f"{tmp_dir}/streams/tables/posts_sentiment")
+    assert scored.count() == J.read_archive(spark, paths.archive).where("content_txt IS NOT NULL").count()

@@ -253,3 +253,17 @@ def test_payload_copy_resumes_from_checkpoint(spark, sf001, tmp_dir):
     os.utime(files[1], None)
     run()
     assert_same_rows(J.read_payloads(spark, f"{tmp_dir}/payloads"), PI.MESSAGE_PAYLOADS_SQL, sf001)
+
+
+def test_stream_scoring_equals_batch_scoring(spark, sf001, tmp_dir):
+    from postlens.operators import sentiment as S
+    from postlens.plans import sentiment as PSent
+    model = PSent.trained_model(spark, sf001)
+    landing = f"{tmp_dir}/landing"
+    land(f"{sf001}/feed_messages.parquet", landing, 2, sort_by="timestamp")
+    source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+    drain(J.start_scoring(source, model, f"{tmp_dir}/scored", f"{tmp_dir}/chk",
+                          J.Trigger(available_now=True)))
+    streamed = J.read_scored(spark, f"{tmp_dir}/scored")
+    batch = S.score_posts(model, PS.stream_archive(spark, sf001))
+    assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
