@@ -122,14 +122,14 @@ def evaluate_model(model: PipelineModel, test: DataFrame) -> dict[str, float | N
     return {"auc": auc, **rates}
 
 
-def train_and_save(corpus: DataFrame, path: str, seed: int = 42, max_iter: int = 30,
+def train_and_save(corpus: DataFrame, path: str | None, seed: int = 42, max_iter: int = 30,
                    reg_param: float = 0.001, split_key: str | None = None) -> tuple[PipelineModel, dict]:
     """Split 80/20, fit on the training part, evaluate on the test part, save.
 
     Both parts are persisted once: a seeded split sorts each input partition
     to stay deterministic, and the counts, the fit and the evaluation then
     reuse the stored parts instead of splitting again. The saved model
-    replaces any earlier one at ``path``. With ``split_key`` (a column) the
+    replaces any earlier one at ``path`` (None: evaluate only, save nothing). With ``split_key`` (a column) the
     split is keyed instead: no per-partition sort, the same rows on any layout,
     and repeated rows sharing a key stay on one side.
     """
@@ -141,7 +141,8 @@ def train_and_save(corpus: DataFrame, path: str, seed: int = 42, max_iter: int =
         model = S.train_sentiment(train, max_iter, reg_param)
         metrics = evaluate_model(model, test)
         metrics["n_train"], metrics["n_test"] = n_train, n_test
-        S.save_model(model, path)
+        if path is not None:
+            S.save_model(model, path)
     finally:
         train.unpersist()
         test.unpersist()
@@ -175,8 +176,7 @@ def sampled_training(spark: SparkSession, data_dir: str, fraction: float = 0.1)
     sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_sample = sample.count()
-        path = f"{run_dir(spark, 'sampled_training')}/model"
-        _, m = train_and_save(sample, path)
+        _, m = train_and_save(sample, None)
     finally:
         sample.unpersist()
     return spark.createDataFrame(
