@@ -8,12 +8,10 @@ it only sees rows that contain an ``&``.
 
 from __future__ import annotations
 
-import html
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from postlens.functions.executor import unescape_html
 
 # The characters Python's str.strip() removes: str.isspace() is true for them.
 # Unicode white space plus the four separators U+001C..U+001F.
@@ -36,14 +34,6 @@ LINK = r"http\S+"
 MENTION_OR_TAG = r"[@#]\S+"
 
 
-def _unescape_series(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else html.unescape(v))
-
-
-unescape_html = F.pandas_udf(_unescape_series, T.StringType())
-unescape_html.__doc__ = "Decode HTML5 character references once (named, legacy and numeric)."
-
-
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing white space as Python's str.strip() does."""
     return F.btrim(col, F.lit(PYTHON_WHITESPACE))

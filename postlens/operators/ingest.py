@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import with_html_text
 from postlens.functions.time import parse_iso_instant
-from postlens.schemas import MESSAGE, MESSAGE_FIELDS, POST_COLUMNS
+from postlens.schemas import MESSAGE, POST_COLUMNS
 
 # Keywords tracked by the feed filter, and the languages it accepts.
 DEFAULT_KEYWORDS = ("data", "ai", "cloud", "spark")

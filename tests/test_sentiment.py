@@ -8,7 +8,6 @@ from collections import Counter
 
 import pytest
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import functions as F
 
 from postlens.operators import sentiment as S
 from postlens.plans import sentiment as P
