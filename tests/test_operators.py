@@ -163,3 +163,26 @@ def test_rates_from_counts_match_dataframe_metrics(spark):
     assert rates["accuracy"] == pytest.approx(E.evaluate_accuracy(df).first().accuracy)
     assert rates["f1"] == pytest.approx(E.evaluate_f1(df).first().f1)
     assert rates["f1"] == pytest.approx(brute_f1([(int(y), int(p)) for y, p in rows]))
+
+
+def test_executor_functions_unpickle_without_the_package(tmp_dir):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from postlens.functions import executor
+
+    blob = f"{tmp_dir}/udfs.pickle"
+    with open(blob, "wb") as fh:
+        cloudpickle.dump((executor._unescape_series, executor._sparse_parts), fh)
+    script = (
+        "import pickle, sys, pandas as pd\n"
+        "assert not any('postlens' in name for name in sys.modules)\n"
+        f"unescape, parts = pickle.load(open({blob!r}, 'rb'))\n"
+        "assert list(unescape(pd.Series(['R&amp;D', None]))) == ['R&D', None]\n"
+        "assert 'postlens' not in ' '.join(sys.modules)\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_dir, env=env, check=True, timeout=120)
