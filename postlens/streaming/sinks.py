@@ -99,7 +99,8 @@ def compact_batches(spark: SparkSession, batch_path: str, compact_path: str, sch
     upto = batches.agg(F.max(BATCH_ID)).first()[0]
     if upto is None:
         return None
-    writer = batches.where(F.col(BATCH_ID) <= upto).write.mode("overwrite")
+    writer = (batches.where(F.col(BATCH_ID) <= upto).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(compact_path)
