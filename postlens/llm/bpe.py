@@ -15,6 +15,7 @@ import os
 from collections.abc import Callable, Iterator
 from itertools import chain
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> Dat
     state = docs.sparkSession.sparkContext.broadcast((tokens, model))
 
     @F.pandas_udf("array<int>")
-    def encode(batches: Iterator["pd.Series"]) -> Iterator["pd.Series"]:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = make_encoder(*state.value)
         for batch in batches:
             yield batch.fillna("").map(encoder)
