@@ -84,13 +84,13 @@ def sign_documents(docs: DataFrame, size: int) -> DataFrame:
 
 
 def index_keys(signed: DataFrame) -> DataFrame:
-    """Every chunk with each of its symbols left out in turn: ``place, key`` rows beside the other columns."""
+    """``key, doc_id``: every chunk with each of its symbols left out in turn, hashed with its place."""
     masks = [(1 << 64) - 1 - (0xFFFF << 16 * symbol) for symbol in range(CHUNK_SYMBOLS)]
     masks = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    chunks = signed.select("*", F.posexplode("signature").alias("chunk", "value"))
-    return (chunks.select("*", F.posexplode(F.array(*(F.col("value").bitwiseAND(F.lit(mask)) for mask in masks)))
-                          .alias("symbol", "key"))
-            .withColumn("place", F.col("chunk") * CHUNK_SYMBOLS + F.col("symbol")).drop("chunk", "symbol", "value"))
+    rest = F.array(*(F.xxhash64("chunk", F.lit(symbol), F.col("value").bitwiseAND(F.lit(mask)))
+                     for symbol, mask in enumerate(masks)))
+    return (signed.select("doc_id", F.posexplode("signature").alias("chunk", "value"))
+            .select(F.explode(rest).alias("key"), "doc_id"))
 
 
 def different_symbols(a: str, b: str) -> Column:
@@ -135,32 +135,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     ``doc_id`` must be filled; rows that repeat it fall into one group.
 
     Copies are represented by one document. In every bucket of the index the
-    documents are first compared with the bucket's smallest only, which joins
-    groups of many near copies in linear time. Only where a bucket still holds
-    several groups are documents compared across them.
+    documents are first compared with the bucket's most central one only, which
+    joins groups of many near copies in linear time. Only where a bucket still
+    holds several groups are documents compared across them.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
     signed = work.save(sign_documents(docs, size))
     originals = work.save(signed.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("original")))
     single = work.save(signed.join(originals, F.col("doc_id") == F.col("original"), "left_semi")
                        .dropDuplicates(["doc_id"]))
-    keys = index_keys(single.select("doc_id", "signature")).select("place", "key", "doc_id")
 
-    leaders = work.save(keys.groupBy("place", "key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-                        .where("a < last").drop("last"))
-    pairs = keys.join(leaders, ["place", "key"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    groups = connected_components(
-        confirm_links(docs, work.save(similar_enough(pairs, single, percent)), size, percent, work), work)
+    keys = index_keys(single)
+    several = work.save(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    buckets = work.save(keys.join(several, "key"))
+    links = confirm_links(docs, work.save(similar_enough(compare_with_hubs(buckets, work), single, percent)),
+                          size, percent, work)
+    groups = connected_components(links, work)
 
-    named = work.save(single.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                      .withColumn("component", F.coalesce("component", "doc_id")))
-    keys = index_keys(named)
-    mixed = work.save(keys.groupBy("place", "key")
-                      .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                      .where("low < high").select("place", "key"))
-    open_keys = work.save(keys.join(mixed, ["place", "key"]))
-    across = compare_groups(open_keys, percent)
-    more = confirm_links(docs, work.save(across), size, percent, work)
+    across = work.save(compare_groups(buckets, groups, single, percent, work))
+    more = confirm_links(docs, across, size, percent, work)
     joined = connected_components(groups.select(F.col("component").alias("a"), F.col("id").alias("b")).union(more), work)
 
     found = (originals.join(joined, F.col("original") == F.col("id"), "left")
@@ -170,6 +163,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             .select("doc_id", "n_shingles", "component_id"))
 
 
+def compare_with_hubs(buckets: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs ``a, b`` (a < b) of every bucket's hub and its other documents.
+
+    The hub is the document that meets the most others in all its buckets: among
+    copies edited here and there, the one that they were made from.
+    """
+    met = work.save(buckets.groupBy("doc_id").agg(F.sum("n").alias("met")))
+    hubs = work.save(buckets.join(met, "doc_id").groupBy("key")
+                     .agg(F.max(F.struct("met", (-F.col("doc_id")).alias("less"))).alias("hub"))
+                     .select("key", (-F.col("hub.less")).alias("hub")))
+    return (buckets.join(hubs, "key").where("doc_id != hub")
+            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
+
+
 def likely(percent: int) -> Column:
     """Sets ``n_a`` and ``n_b`` of like size, with signatures near enough."""
     return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
@@ -184,15 +191,23 @@ def similar_enough(pairs: DataFrame, single: DataFrame, percent: int) -> DataFra
     return pairs.where(likely(percent)).select("a", "b")
 
 
-def compare_groups(keys: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of different groups that share a key and may be linked."""
+def compare_groups(buckets: DataFrame, groups: DataFrame, single: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The pairs ``a, b`` of different groups that share a bucket and may be linked."""
+    named = work.save(single.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                      .withColumn("component", F.coalesce("component", "doc_id"))
+                      .select("doc_id", "component", "n_shingles", "signature"))
+    members = work.save(buckets.select("key", "doc_id").join(named.select("doc_id", "component"), "doc_id"))
+    mixed = work.save(members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                      .where("low < high").select("key"))
+    members = work.save(members.join(mixed, "key").join(named.drop("component"), "doc_id"))
+
     def side(name: str) -> DataFrame:
-        return keys.select("place", "key", F.col("component").alias(f"in_{name}"), F.col("doc_id").alias(name),
-                           F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"sign_{name}"))
+        return members.select("key", F.col("component").alias(f"in_{name}"), F.col("doc_id").alias(name),
+                              F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"sign_{name}"))
 
     low, high = side("a"), side("b")
-    return (low.join(high, (low.place == high.place) & (low.key == high.key) & (F.col("a") < F.col("b"))
-                     & (F.col("in_a") != F.col("in_b")) & likely(percent))
+    return (low.join(high, (low.key == high.key) & (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b"))
+                     & likely(percent))
             .select("a", "b").distinct())
 
 
