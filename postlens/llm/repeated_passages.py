@@ -7,7 +7,8 @@ ANCHOR words with the smallest hash in it: equal windows have equal anchors, and
 neighbouring windows mostly share one, so a document adds few counts. The
 sketches of all partitions are merged; a window whose anchor counts only once
 occurs only once. The rest, which may include some unrepeated windows but misses
-no repeated one, are grouped exactly.
+no repeated one, are grouped exactly to find where each starts first; all its
+other places go.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.storage import Workspace
 from postlens.llm.textbytes import hash_spans, mix, row_blocks, words
 from postlens.sources.tables import read_table
 
@@ -123,18 +124,21 @@ def sketch_windows(docs: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def maybe_repeated(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
-    """``doc_id, start, window, check`` of the windows that the sketch cannot rule out; two hashes stand for the words."""
-    shared = docs.sparkSession.sparkContext.broadcast(sketch)
+def maybe_repeated(hashes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """The starts of a text's windows that the sketch cannot rule out."""
+    if len(hashes) < WINDOW:
+        return np.zeros(0, np.int64)
+    at = counters(hashes, anchors(hashes))
+    return np.flatnonzero(sketch[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1)
 
+
+def first_starts(docs: DataFrame, sketch: Broadcast) -> DataFrame:
+    """``doc_id, firsts``: where windows start that the sketch cannot rule out and that start nowhere earlier."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, names, found, size = shared.value, ["doc_id", "start", "window", "check"], [], 0
+        names, found, size = ["doc_id", "start", "window", "check"], [], 0
         for batch in batches:
             for doc_id, hashes in zip(batch.column(0).to_pylist(), word_hashes(batch.column(1))):
-                if len(hashes) < WINDOW:
-                    continue
-                at = counters(hashes, anchors(hashes))
-                starts = np.flatnonzero(bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1)
+                starts = maybe_repeated(hashes, sketch.value)
                 if len(starts):
                     first, second = (runs_of_words(hashes, places)[starts].view(np.int64) for places in WINDOW_PLACES)
                     found.append((np.full(len(starts), doc_id), starts.astype(np.int32), first, (second >> 32).astype(np.int32)))
@@ -145,33 +149,30 @@ def maybe_repeated(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, start int, window long, check int")
-
-
-def repeated_starts(docs: DataFrame, work: Workspace) -> DataFrame:
-    """``doc_id, starts``: where windows start whose words also start earlier, in order."""
-    windows = maybe_repeated(docs, sketch_windows(docs))
-    earliest = work.save(windows.groupBy("window", "check")
-                         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-                         .where("n > 1").drop("n"))
-    return (windows.join(earliest, ["window", "check"])
-            .where(F.struct("doc_id", "start") != F.col("first"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts")))
+    # Two hashes, 96 bits together, stand for a window's words.
+    windows = docs.select("doc_id", "text").mapInArrow(find, "doc_id long, start int, window long, check int")
+    return (windows.groupBy("window", "check").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+            .groupBy("first.doc_id").agg(F.collect_list("first.start").alias("firsts")))
 
 
-def cut_words(text: str | None, starts: np.ndarray | None) -> tuple[int, list[bytes]]:
-    """How many words ``text`` has, and those that no window at ``starts`` covers."""
-    every = (text or "").encode().split()
-    if starts is None:
-        return len(every), every
-    edges = np.zeros(len(every) + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + WINDOW, -1)
-    return len(every), [every[at] for at in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+def cut_repeats(texts: pa.Array, firsts: pa.Array, sketch: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """How many words each text has, and those that no repeated window covers."""
+    for text, first, hashes in zip(texts, firsts, word_hashes(texts)):
+        every = (text.as_py() or "").encode().split()
+        starts = maybe_repeated(hashes, sketch)
+        if first.is_valid:
+            starts = np.setdiff1d(starts, first.values.to_numpy(), assume_unique=True)
+        edges = np.zeros(len(every) + 1, np.int64)
+        edges[starts] += 1
+        edges[starts + WINDOW] -= 1
+        covered = np.cumsum(edges[:-1]) > 0
+        yield len(every), [every[at] for at in np.flatnonzero(~covered)] if len(starts) else every
 
 
-def with_starts(docs: DataFrame) -> DataFrame:
-    return docs.join(repeated_starts(docs, Workspace(docs.sparkSession, "passages")), "doc_id", "left")
+def with_firsts(docs: DataFrame) -> tuple[DataFrame, Broadcast]:
+    """The documents with their ``firsts``, and the sketch that these belong to."""
+    sketch = docs.sparkSession.sparkContext.broadcast(sketch_windows(docs))
+    return docs.join(first_starts(docs, sketch), "doc_id", "left"), sketch
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -183,32 +184,33 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents that lose all their words go. Null, empty and short texts stay.
     ``doc_id`` must be filled and unique.
     """
+    found, sketch = with_firsts(docs)
+
     @F.pandas_udf("string")
-    def kept(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([text if at is None else b" ".join(cut_words(text, at)[1]).decode()
-                          for text, at in zip(texts, starts)], dtype=object)
+    def shortened(texts: pd.Series, firsts: pd.Series) -> pd.Series:
+        cut = cut_repeats(pa.array(texts, pa.string()), pa.array(firsts, pa.list_(pa.int32())), sketch.value)
+        return pd.Series([None if len(kept) == n else b" ".join(kept).decode() for n, kept in cut], dtype=object)
 
-    cut = (with_starts(docs).withColumn("text", F.when(F.col("starts").isNull(), F.col("text"))
-                                        .otherwise(kept("text", "starts")))
-           .where("starts is null or text != ''"))
+    # The cut text passes through a generator, so that it is made once for all its uses.
+    cut = (found.withColumn("_cut", F.explode(F.array(shortened("text", "firsts")))).where("_cut is null or _cut != ''")
+           .withColumn("text", F.coalesce("_cut", "text")))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("starts").isNull(), F.col("n_chars"))
+        cut = cut.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return cut.select(*docs.columns)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many repeated passages cover, and a digest of the rest."""
+    found, sketch = with_firsts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, starts in zip(batch.column(1), batch.column(2)):
-                n_words, kept = cut_words(text.as_py(), starts.values and starts.values.to_numpy())
-                rows.append((n_words, n_words - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
+            rows = [(n_words, n_words - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest())
+                    for n_words, kept in cut_repeats(batch.column(1), batch.column(2), sketch.value)]
             columns = list(zip(*rows)) or [[], [], []]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.string())], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_starts(docs).mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return found.mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
