@@ -1,14 +1,14 @@
 """Command line for the production jobs; run it with ``spark-submit``.
 
-    spark-submit postlens/cli.py reports --posts s3://.../posts_archive --out s3://.../reports
-    spark-submit postlens/cli.py train   --corpus s3://.../labeled_posts --model s3://.../model
-    spark-submit postlens/cli.py score   --posts s3://.../posts_archive --model s3://.../model \\
+    spark-submit run_postlens.py reports --posts s3://.../posts_archive --out s3://.../reports
+    spark-submit run_postlens.py train   --corpus s3://.../labeled_posts --model s3://.../model
+    spark-submit run_postlens.py score   --posts s3://.../posts_archive --model s3://.../model \\
                                          --out s3://.../posts_sentiment --daily-csv s3://.../daily
-    spark-submit postlens/cli.py charts  --scored s3://.../posts_sentiment --posts s3://.../posts_archive \\
+    spark-submit run_postlens.py charts  --scored s3://.../posts_sentiment --posts s3://.../posts_archive \\
                                          --out s3://.../charts
-    spark-submit postlens/cli.py ingest  --statuses s3://.../landed --topic s3://.../topic \\
+    spark-submit run_postlens.py ingest  --statuses s3://.../landed --topic s3://.../topic \\
                                          --errors s3://.../errors [--stream --checkpoint ...]
-    spark-submit postlens/cli.py streams --root s3://.../postlens \\
+    spark-submit run_postlens.py streams --root s3://.../postlens \\
                                          (--topic-path s3://.../dumps | --kafka-bootstrap host:9092)
 """
 

@@ -1,28 +0,0 @@
-"""Column expressions shared by the operators."""
-
-from postlens.functions.text import (
-    PYTHON_WHITESPACE,
-    clean_text_col,
-    code_point_length,
-    decode_entities,
-    html_to_text_col,
-    strip_markup,
-    strip_whitespace,
-    unescape_html,
-    with_html_text,
-)
-from postlens.functions.time import ISO_INSTANT_PATTERN, parse_iso_instant
-
-__all__ = [
-    "PYTHON_WHITESPACE",
-    "clean_text_col",
-    "code_point_length",
-    "decode_entities",
-    "html_to_text_col",
-    "strip_markup",
-    "with_html_text",
-    "strip_whitespace",
-    "unescape_html",
-    "ISO_INSTANT_PATTERN",
-    "parse_iso_instant",
-]

@@ -1,4 +1,4 @@
-"""The Python that runs on executors: two Arrow-batched pandas UDFs.
+"""The Python that runs on executors: an Arrow-batched pandas UDF.
 
 This module is pickled by value, so executors need only pandas and the
 standard library, not this package: a cluster can run the jobs without the
@@ -22,16 +22,5 @@ def _unescape_series(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else html.unescape(v))
 
 
-def _sparse_parts(values: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"buckets": values["indices"], "weights": values["values"]})
-
-
 # Decode HTML5 character references once (named, legacy and numeric).
 unescape_html = F.pandas_udf(_unescape_series, T.StringType())
-
-# Vectors reach pandas as their storage struct (type, size, indices, values);
-# this keeps the sparse indices and values without densifying the vector.
-sparse_parts = F.pandas_udf(_sparse_parts, T.StructType([
-    T.StructField("buckets", T.ArrayType(T.IntegerType())),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-]))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or a space, time with optional seconds and fraction, optional offset.
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
-_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
+_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 # A time given to the minute: seconds are added as ':00' before parsing.
-_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})?$"
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_iso_instant(col: Column, offset_required: bool = False) -> Column:
@@ -21,7 +21,7 @@ def parse_iso_instant(col: Column, offset_required: bool = False) -> Column:
     case such text gives null. Impossible dates ('2026-02-30') give null, never
     an error, whatever the ANSI setting.
     """
-    text = F.regexp_replace(F.trim(col), _NO_SECONDS, "$1:00$2")
+    text = F.regexp_replace(col, _NO_SECONDS, "$1:00$2")
     has_offset = text.rlike(_OFFSET_SUFFIX)
     shaped = text.rlike(ISO_INSTANT_PATTERN)
     if offset_required:

@@ -52,10 +52,10 @@ def confusion_counts(predictions: DataFrame, label_col: str = "label",
 
 def evaluate_accuracy(predictions: DataFrame, label_col: str = "label",
                       prediction_col: str = "prediction") -> DataFrame:
-    """One row: share of predictions equal to the label (rows with both set)."""
+    """One row: share of predictions equal to the label (rows with both set); null without any."""
     c = confusion_counts(predictions, label_col, prediction_col)
     total = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
-    return c.select(((F.col("tp") + F.col("tn")) / total).cast("double").alias("accuracy"))
+    return c.select(F.try_divide(F.col("tp") + F.col("tn"), total).cast("double").alias("accuracy"))
 
 
 def _f1(tp, fp, fn):
@@ -67,13 +67,13 @@ def _f1(tp, fp, fn):
 
 def evaluate_f1(predictions: DataFrame, label_col: str = "label",
                 prediction_col: str = "prediction") -> DataFrame:
-    """One row: F1 of each class weighted by its share of labels."""
+    """One row: F1 of each class weighted by its share of labels; null without any row."""
     c = confusion_counts(predictions, label_col, prediction_col)
     tp, fp, tn, fn = (F.col(x).cast("double") for x in ("tp", "fp", "tn", "fn"))
     total = tp + fp + tn + fn
     f1_pos = _f1(tp, fp, fn)
     f1_neg = _f1(tn, fn, fp)
-    weighted = f1_pos * (tp + fn) / total + f1_neg * (tn + fp) / total
+    weighted = F.try_divide(f1_pos * (tp + fn) + f1_neg * (tn + fp), total)
     return c.select(weighted.cast("double").alias("f1"))
 
 

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.functions.text import with_html_text
 from postlens.functions.time import parse_iso_instant
@@ -205,6 +206,33 @@ def _payload_text(entries: DataFrame) -> Column:
     return F.col("value").cast("string") if dict(entries.dtypes)["value"] == "binary" else F.col("value")
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TEXT_FIELDS = {field.name for field in MESSAGE if isinstance(field.dataType, T.StringType)}
+
+
+def _parse_payloads(entries: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """``keep``, the ``payload`` text and ``m``, its message fields; null unless it is one complete JSON object.
+
+    Parsed as the only element of an array, a payload with anything after its
+    object is no element or several. A text field sent as another type is null.
+    """
+    text = _payload_text(entries)
+    several = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE), STRICT_JSON)
+    row = F.struct(text.alias("payload"), several.alias("several"),
+                   F.try_parse_json(text).alias("raw"))
+
+    def field(name: str) -> Column:
+        if name not in TEXT_FIELDS:
+            return F.col("found")[name]
+        kind = F.schema_of_variant(F.try_variant_get("raw", f"$.{name}", "variant"))
+        return F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", F.col("found")[name])
+
+    fields = F.struct(*(field(name).alias(name) for name in MESSAGE.fieldNames()))
+    return (entries.select(*keep, _expand_once(row))
+            .withColumn("found", F.when(F.size("several") == 1, F.get("several", F.lit(0))))
+            .select(*keep, "payload", F.when(F.col("found").isNotNull(), fields).alias("m")))
+
+
 def decode_messages(entries: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """Parse each entry's JSON payload into the ten message fields, permissively.
 
@@ -213,8 +241,7 @@ def decode_messages(entries: DataFrame, keep: Iterable[str] = ("partition", "off
     Nothing is dropped and nothing raises.
     """
     keep = [c for c in keep if c in entries.columns]
-    parsed = F.from_json(_payload_text(entries), MESSAGE)
-    return entries.select(*keep, _expand_once(parsed))
+    return _parse_payloads(entries, keep).select(*keep, "m.*")
 
 
 def to_posts(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -247,12 +274,8 @@ def route_messages(entries: DataFrame) -> DataFrame:
     the raw text of the few bad entries, not of every entry. Split it with
     ``usable_posts`` and ``quarantined``.
     """
-    text = _payload_text(entries)
-    parsed = F.from_json(text, MESSAGE)
-    row = F.struct(text.alias("payload"), F.json_object_keys(text).alias("keys"), parsed.alias("m"))
-    expanded = entries.select("partition", "offset", _expand_once(row))
-    reason = (F.when(F.col("keys").isNull(), F.lit(CORRUPT))
-               .when(F.col("m.id").isNull(), F.lit(MISSING_ID)))
+    expanded = _parse_payloads(entries, ("partition", "offset"))
+    reason = F.when(F.col("m").isNull(), F.lit(CORRUPT)).when(F.col("m.id").isNull(), F.lit(MISSING_ID))
     return expanded.select("partition", "offset",
                            F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
                            "m.*", reason.alias("reason"))

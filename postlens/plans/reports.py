@@ -18,7 +18,7 @@ from postlens.plans.common import prepare, store_report
 from postlens.sources.report_files import export_report_csv, read_report_csv
 from postlens.sources.tables import read_posts, write_table
 from postlens.schemas import POSTS_PER_DAY
-from postlens.session import run_dir
+from postlens.session import table_dir
 
 # Report table names of the nightly job.
 REPORT_TABLES = {
@@ -35,42 +35,42 @@ def active_users_report(spark: SparkSession, data_dir: str, min_posts: int = 5)
     """Users with at least ``min_posts`` posts: count and mean text length."""
     prepare(spark)
     report = R.active_users(read_posts(spark, data_dir), min_posts)
-    return store_report(spark, report, REPORT_TABLES["active_users"], "active_users_report")
+    return store_report(spark, data_dir, report, REPORT_TABLES["active_users"], "active_users_report")
 
 
 def hashtag_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag occurrences per UTC hour."""
     prepare(spark)
     report = R.hashtags_by_hour(read_posts(spark, data_dir))
-    return store_report(spark, report, REPORT_TABLES["hashtags_by_hour"], "hashtag_hour_report")
+    return store_report(spark, data_dir, report, REPORT_TABLES["hashtags_by_hour"], "hashtag_hour_report")
 
 
 def top_hashtag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used hashtag over the whole archive."""
     prepare(spark)
     report = R.top_hashtag(read_posts(spark, data_dir))
-    return store_report(spark, report, REPORT_TABLES["top_hashtag"], "top_hashtag_report")
+    return store_report(spark, data_dir, report, REPORT_TABLES["top_hashtag"], "top_hashtag_report")
 
 
 def daily_posts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per UTC day."""
     prepare(spark)
     report = R.posts_per_day(read_posts(spark, data_dir))
-    return store_report(spark, report, REPORT_TABLES["posts_per_day"], "daily_posts_report")
+    return store_report(spark, data_dir, report, REPORT_TABLES["posts_per_day"], "daily_posts_report")
 
 
 def daily_avg_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean text length per UTC day."""
     prepare(spark)
     report = R.avg_length_per_day(read_posts(spark, data_dir))
-    return store_report(spark, report, REPORT_TABLES["avg_length_per_day"], "daily_avg_length_report")
+    return store_report(spark, data_dir, report, REPORT_TABLES["avg_length_per_day"], "daily_avg_length_report")
 
 
 def daily_lang_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per UTC day and language."""
     prepare(spark)
     report = R.posts_by_lang_per_day(read_posts(spark, data_dir))
-    return store_report(spark, report, REPORT_TABLES["posts_by_lang_per_day"], "daily_lang_report")
+    return store_report(spark, data_dir, report, REPORT_TABLES["posts_by_lang_per_day"], "daily_lang_report")
 
 
 def lang_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def archive_user_window_avg_length(spark: SparkSession, data_dir: str,
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily post counts as CSV and load the export back."""
     prepare(spark)
-    path = f"{run_dir(spark, 'report_csv_export')}/posts_per_day_csv"
+    path = f"{table_dir(spark, data_dir, 'report_csv_export')}/posts_per_day_csv"
     export_report_csv(R.posts_per_day(read_posts(spark, data_dir)), path)
     return read_report_csv(spark, path, POSTS_PER_DAY)
 

@@ -19,9 +19,9 @@ from postlens.functions.text import clean_text_col
 from postlens.operators import evaluation as E
 from postlens.operators import sentiment as S
 from postlens.plans.common import prepare
-from postlens.session import run_dir, shared_dir
+from postlens.session import run_dir, shared_dir, table_dir
 from postlens.sources.corpus import read_labeled
-from postlens.sources.tables import read_posts, table_path, write_table
+from postlens.sources.tables import path_exists, read_posts, table_path, write_table
 
 SCORED_TABLE = "posts_sentiment"
 # Bumped whenever the pipeline's stages or parameters change, so a model saved
@@ -91,9 +91,7 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus row tagged 'train' or 'test' by the seeded 80/20 split."""
     prepare(spark)
-    train, test = S.train_test_split(_corpus(spark, data_dir))
-    return (train.withColumn("split", F.lit("train"))
-            .unionByName(test.withColumn("split", F.lit("test"))))
+    return S.tag_split(_corpus(spark, data_dir))
 
 
 def sample_corpus(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
@@ -126,16 +124,13 @@ def train_and_save(corpus: DataFrame, path: str | None, seed: int = 42, max_iter
                    reg_param: float = 0.001, split_key: str | None = None) -> tuple[PipelineModel, dict]:
     """Split 80/20, fit on the training part, evaluate on the test part, save.
 
-    Both parts are persisted once: a seeded split sorts each input partition
-    to stay deterministic, and the counts, the fit and the evaluation then
-    reuse the stored parts instead of splitting again. The saved model
+    The tagged corpus is persisted once; the counts, the fit and the evaluation
+    read their part of it. The saved model
     replaces any earlier one at ``path`` (None: evaluate only, save nothing). With ``split_key`` (a column) the
-    split is keyed instead: no per-partition sort, the same rows on any layout,
-    and repeated rows sharing a key stay on one side.
+    split is keyed instead: the same rows on any layout, and repeated rows sharing a key stay on one side.
     """
-    train, test = S.train_test_split(corpus, seed=seed, key=split_key)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = S.tag_split(corpus, seed=seed, key=split_key).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = (tagged.where(F.col("split") == part).drop("split") for part in ("train", "test"))
     try:
         n_train, n_test = train.count(), test.count()
         model = S.train_sentiment(train, max_iter, reg_param)
@@ -144,8 +139,7 @@ def train_and_save(corpus: DataFrame, path: str | None, seed: int = 42, max_iter
         if path is not None:
             S.save_model(model, path)
     finally:
-        train.unpersist()
-        test.unpersist()
+        tagged.unpersist()
     return model, metrics
 
 
@@ -186,11 +180,9 @@ def sampled_training(spark: SparkSession, data_dir: str, fraction: float = 0.1)
 def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The model saved for this corpus, trained and saved first when there is none."""
     path = model_path(spark, data_dir)
-    try:
-        return S.load_model(path)
-    except Exception:
+    if not path_exists(spark, path):
         train_and_save(_corpus(spark, data_dir), path)
-        return S.load_model(path)
+    return S.load_model(path)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +212,7 @@ def score_and_store(spark: SparkSession, model: PipelineModel, posts: DataFrame,
 def sentiment_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every archived post that has text with the saved model."""
     prepare(spark)
-    path = f"{run_dir(spark, 'sentiment_score_job')}/{SCORED_TABLE}"
+    path = f"{table_dir(spark, data_dir, 'sentiment_score_job')}/{SCORED_TABLE}"
     return score_and_store(spark, trained_model(spark, data_dir), read_posts(spark, data_dir), path)
 
 
@@ -228,7 +220,7 @@ def sentiment_daily_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus to model to scored archive to the daily sentiment view."""
     prepare(spark)
     model = trained_model(spark, data_dir)
-    path = f"{run_dir(spark, 'sentiment_daily_from_model')}/{SCORED_TABLE}"
+    path = f"{table_dir(spark, data_dir, 'sentiment_daily_from_model')}/{SCORED_TABLE}"
     scored = score_and_store(spark, model, read_posts(spark, data_dir), path)
     S.sentiment_daily(scored).createOrReplaceTempView(DAILY_VIEW)
     return spark.table(DAILY_VIEW)

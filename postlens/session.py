@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -70,16 +72,25 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, models and job tables.
 
     It is the folder named by ``spark.checkpoint.dir``. Only when that setting
-    is absent (a laptop or a test) a fresh local folder is created and set.
+    is absent on a local master (a laptop or a test) a fresh folder is created and
+    set; on a cluster no local folder would do, so the setting is required there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="postlens-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def table_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The folder of the tables that ``job`` keeps for ``data_dir``; every run overwrites them."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/postlens-tables/{job}-{key}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``.
 

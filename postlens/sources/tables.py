@@ -21,6 +21,12 @@ def stream_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table; with ``schema`` the columns are declared, never inferred."""

@@ -1,38 +1,31 @@
 """Micro-batch sinks that tolerate replays, and readers of what they wrote.
 
 ``foreachBatch`` may hand the same batch id to a sink again after a failure.
-Every sink here writes a batch into its own ``batch_id=<n>`` partition with
-dynamic partition overwrite, so a replay replaces exactly its own earlier
-output: the table never holds a batch twice, and nothing else is touched.
+Every sink here overwrites a batch's own ``batch_id=<n>`` folder, so a replay
+replaces exactly its own earlier output, also when it has no rows any more: the table never holds a batch twice, and nothing else is touched.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.sources.tables import path_exists
+
 BATCH_ID = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to ``path``, replacing that batch id's earlier output."""
-    (df.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH_ID)
-       .parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
                  with_batch_id: bool = False) -> DataFrame:
     """All rows written by ``write_batch`` at ``path`` (empty when none were)."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        df = spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
     return df if with_batch_id else df.drop(BATCH_ID)
 
 
@@ -72,11 +65,10 @@ def latest_from_snapshot(spark: SparkSession, changelog_path: str, snapshot_path
                          keys: list[str], schema: T.StructType) -> DataFrame:
     """Current value of every key from a snapshot and the changelog batches after it."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-    try:
+    snapshot, upto = spark.createDataFrame([], full), None
+    if path_exists(spark, snapshot_path):
         snapshot = spark.read.schema(full).parquet(snapshot_path)
         upto = snapshot.agg(F.max(BATCH_ID)).first()[0]
-    except AnalysisException:
-        snapshot, upto = spark.createDataFrame([], full), None
     newer = read_batches(spark, changelog_path, schema, with_batch_id=True)
     if upto is not None:
         newer = newer.where(F.col(BATCH_ID) > upto)
@@ -111,11 +103,10 @@ def read_compacted(spark: SparkSession, batch_path: str, compact_path: str,
                    schema: T.StructType, with_batch_id: bool = False) -> DataFrame:
     """All rows: the compacted table plus the batches written after it."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-    try:
+    compacted, upto = spark.createDataFrame([], full), None
+    if path_exists(spark, compact_path):
         compacted = spark.read.parquet(compact_path).select(*full.fieldNames())
         upto = compacted.agg(F.max(BATCH_ID)).first()[0]
-    except AnalysisException:
-        compacted, upto = spark.createDataFrame([], full), None
     newer = read_batches(spark, batch_path, schema, with_batch_id=True)
     if upto is not None:
         newer = newer.where(F.col(BATCH_ID) > upto)

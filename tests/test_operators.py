@@ -176,11 +176,11 @@ def test_executor_functions_unpickle_without_the_package(tmp_dir):
 
     blob = f"{tmp_dir}/udfs.pickle"
     with open(blob, "wb") as fh:
-        cloudpickle.dump((executor._unescape_series, executor._sparse_parts), fh)
+        cloudpickle.dump(executor._unescape_series, fh)
     script = (
         "import pickle, sys, pandas as pd\n"
         "assert not any('postlens' in name for name in sys.modules)\n"
-        f"unescape, parts = pickle.load(open({blob!r}, 'rb'))\n"
+        f"unescape = pickle.load(open({blob!r}, 'rb'))\n"
         "assert list(unescape(pd.Series(['R&amp;D', None]))) == ['R&D', None]\n"
         "assert 'postlens' not in ' '.join(sys.modules)\n"
     )
