@@ -20,7 +20,7 @@ from postlens.sources.tables import read_table
 # Words and marks fall into this many buckets.
 BUCKETS = 1 << 18
 # At most about this many rated documents are used for the fit, chosen by id hash.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 10_000
 GRADES = ("toxic", "poor", "good")
 # Kinds of bytes: white space, punctuation, and all that makes words.
 KINDS = np.full(256, 2, np.int8)
