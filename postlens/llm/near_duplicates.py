@@ -28,6 +28,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # One error in each chunk, and all but one chunk with another.
 MAX_DIFFERENT = 2 * CHUNKS - 1
 SEEDS = mix(np.arange(1, 2 * SYMBOLS + 1, dtype=np.uint64)).reshape(2, SYMBOLS, 1) | np.uint64(1)
+# 64-bit words of a set's parity map.
+PARITY_WORDS = 8
 # Up to this many ids of compared documents are broadcast to pick their texts; beyond, the texts are joined by id.
 BROADCAST_IDS = 1_000_000
 
@@ -63,6 +65,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (mix(least) & np.uint64(0xFFFF)).astype("<u2").ravel().view("<i8")
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit.
+
+    The maps of two sets differ in no more bits than the sets differ in shingles.
+    """
+    falls = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((falls & 1).astype(np.uint8)).view(np.int64)
+
+
 def sign_documents(docs: DataFrame, size: int) -> DataFrame:
     """From ``doc_id, text`` to ``doc_id, n_shingles, content, signature``; equal sets have equal ``content``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,18 +118,23 @@ def different_symbols(a: str, b: str) -> Column:
     return sum(differing[1:], differing[0])
 
 
-def confirm_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int, work: Workspace) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets share at least ``percent`` of their union."""
-    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collect_sets(docs: DataFrame, ids: DataFrame, size: int, work: Workspace) -> DataFrame:
+    """``id, shingles, parity`` of the documents whose ``doc_id`` is in ``ids``, stored."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
         for batch in batches:
-            sets = [shingles.view(np.int64) for shingles in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["id", "shingles"])
+            sets = list(shingle_sets(batch.column(1), size))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([shingles.view(np.int64) for shingles in sets], longs),
+                 pa.array([parity_map(shingles) for shingles in sets], longs)], names=["id", "shingles", "parity"])
 
-    ids = work.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     picked = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = work.save(docs.select("doc_id", "text").join(picked, "doc_id", "left_semi")
-                     .mapInArrow(collect_sets, "id long, shingles array<long>"))
+    return work.save(docs.select("doc_id", "text").join(picked, "doc_id", "left_semi")
+                     .mapInArrow(collect, "id long, shingles array<long>, parity array<long>"))
+
+
+def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets share at least ``percent`` of their union."""
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
     return (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -126,6 +142,15 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int, wo
             .where(100 * shared >= percent * union).select("a", "b"))
 
 
+def count_common(sets: DataFrame) -> DataFrame:
+    """``doc_id, n_common``: how many of a document's shingles any other document of ``sets`` has."""
+    own = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+           .groupBy("id").agg(F.count("*").alias("n_own")))
+    return (sets.select("id", F.size("shingles").alias("n")).join(own, "id", "left")
+            .select(F.col("id").alias("doc_id"), (F.col("n") - F.coalesce("n_own", F.lit(0))).alias("n_common")))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``: each document's group, named by its smallest id.
 
@@ -148,12 +173,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     keys = index_keys(single)
     several = work.save(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     buckets = work.save(keys.join(several, "key"))
-    links = confirm_links(docs, work.save(similar_enough(compare_with_hubs(buckets, work), single, percent)),
-                          size, percent, work)
-    groups = connected_components(links, work)
-
-    across = work.save(compare_groups(buckets, groups, single, percent, work))
-    more = confirm_links(docs, across, size, percent, work)
+    pairs = work.save(similar_enough(compare_with_hubs(buckets, work), single, percent))
+    ids = work.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    groups = connected_components(confirm_links(pairs, collect_sets(docs, ids, size, work), percent), work)
+    more = compare_groups(docs, buckets, groups, single, size, percent, work)
     joined = connected_components(groups.select(F.col("component").alias("a"), F.col("id").alias("b")).union(more), work)
 
     found = (originals.join(joined, F.col("original") == F.col("id"), "left")
@@ -191,24 +214,44 @@ def similar_enough(pairs: DataFrame, single: DataFrame, percent: int) -> DataFra
     return pairs.where(likely(percent)).select("a", "b")
 
 
-def compare_groups(buckets: DataFrame, groups: DataFrame, single: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """The pairs ``a, b`` of different groups that share a bucket and may be linked."""
+def compare_groups(docs: DataFrame, buckets: DataFrame, groups: DataFrame, single: DataFrame,
+                   size: int, percent: int, work: Workspace) -> DataFrame:
+    """The links ``a, b`` between documents of different groups that share a bucket.
+
+    Many edits of one text may meet in a bucket without being links. Two exact
+    bounds tell them apart before any pair leaves the join: two documents share
+    at most the shingles that each has in common with any other, and they differ
+    in at least as many shingles as their parity maps do in bits.
+    """
     named = work.save(single.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                      .withColumn("component", F.coalesce("component", "doc_id"))
-                      .select("doc_id", "component", "n_shingles", "signature"))
+                      .select("doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles"))
     members = work.save(buckets.select("key", "doc_id").join(named.select("doc_id", "component"), "doc_id"))
-    mixed = work.save(members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                      .where("low < high").select("key"))
-    members = work.save(members.join(mixed, "key").join(named.drop("component"), "doc_id"))
-
-    def side(name: str) -> DataFrame:
-        return members.select("key", F.col("component").alias(f"in_{name}"), F.col("doc_id").alias(name),
-                              F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"sign_{name}"))
-
-    low, high = side("a"), side("b")
-    return (low.join(high, (low.key == high.key) & (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b"))
-                     & likely(percent))
-            .select("a", "b").distinct())
+    members = work.save(members.join(mixed_buckets(members), "key"))
+    sets = collect_sets(docs, work.save(members.select("doc_id").distinct()), size, work)
+    maps = [f"map_{word}" for word in range(PARITY_WORDS)]
+    bounds = work.save(count_common(sets).join(named.select("doc_id", "n_shingles"), "doc_id")
+                       .where(100 * F.col("n_common") >= percent * F.col("n_shingles"))
+                       .join(sets.select(F.col("id").alias("doc_id"),
+                                         *(F.col("parity")[word].alias(name) for word, name in enumerate(maps))), "doc_id"))
+    members = work.save(members.join(bounds.select("doc_id"), "doc_id"))
+    members = members.join(mixed_buckets(members), "key").join(bounds, "doc_id")
+
+    low, high = (members.select("key", *(F.col(name).alias(f"{name}_{side}") for name in members.columns if name != "key"))
+                 for side in ("a", "b"))
+    total = F.col("n_shingles_a") + F.col("n_shingles_b")
+    differing = [F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in maps]
+    pairs = work.save(low.join(high, (low.key == high.key) & (F.col("doc_id_a") < F.col("doc_id_b"))
+                               & (F.col("component_a") != F.col("component_b"))
+                               & ((100 + percent) * F.least("n_common_a", "n_common_b") >= percent * total)
+                               & ((100 + percent) * sum(differing[1:], differing[0]) <= (100 - percent) * total))
+                      .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+    return confirm_links(work.save(similar_enough(pairs, single, percent)), sets, percent)
+
+
+def mixed_buckets(members: DataFrame) -> DataFrame:
+    """The ``key`` of every bucket with documents of several groups."""
+    return (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("key"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,18 +76,36 @@ def shingles(text, size):
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_near_duplicate_groups_equal_all_pairs(spark, odd_dir):
-    folder, texts = odd_dir
-    sets = {doc_id: shingles(text, 3) for doc_id, text in texts.items()}
+def groups_by_all_pairs(texts, size=3, percent=85):
+    sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
+    links = [(a, b) for a in texts for b in texts
+             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     group = {doc_id: doc_id for doc_id in texts}
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and sets[a]:
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+
+
+def test_near_duplicate_groups_equal_all_pairs(spark, odd_dir):
+    folder, texts = odd_dir
     found = near_duplicates.near_duplicate_report(spark, folder).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
-        i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups_by_all_pairs(texts)
+
+
+def test_edits_near_and_far_from_one_text_are_grouped_as_by_all_pairs(spark, tmp_dir):
+    rng, texts = np.random.default_rng(5), {}
+    for doc_id in range(160):
+        # Every third text edits the one before it, so that edits far from the base have links of their own.
+        words = (texts[doc_id - 1] if doc_id % 3 == 2 else BASE).split()
+        for place in rng.choice(len(words), rng.integers(0, 3 if doc_id % 3 == 2 else 14), replace=False):
+            words[place] = f"word{rng.integers(200)}"
+        texts[doc_id] = " ".join(words)
+    write_table(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), tmp_dir, "documents")
+    found = near_duplicates.near_duplicate_report(spark, tmp_dir).collect()
+    expected = groups_by_all_pairs(texts)
+    assert len({component for _, component, _ in expected.values()}) > 10
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
 
 
 def test_repeated_passages_equal_a_plain_scan(spark, odd_dir):
