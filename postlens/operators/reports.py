@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import code_point_length
 
+# Groups in which the sketches of scan tasks are merged before the last merge.
+SKETCH_GROUPS = 64
+
 
 def _post_len(posts: DataFrame) -> Column:
     """Text length: the ``post_len`` column when present, else computed."""
@@ -130,12 +133,18 @@ def top_hashtag(posts: DataFrame) -> DataFrame:
 def top_hashtags_approx(posts: DataFrame, n: int = 30, max_items_tracked: int = 10000) -> DataFrame:
     """Approximate top-``n`` hashtags with estimated counts, in bounded memory.
 
-    A frequent-items sketch (``approx_top_k``) is built per partition and the
-    sketches are merged; memory is bounded by ``max_items_tracked`` whatever
-    the number of distinct tags, and the count error is a small fraction of all
-    occurrences.
+    A frequent-items sketch is built per partition. The sketches are merged in
+    SKETCH_GROUPS groups first, so that the last merge reads a fixed number of
+    them however large the archive is. Memory is bounded by ``max_items_tracked``
+    whatever the number of distinct tags, and the count error is a small fraction
+    of all occurrences.
     """
-    tags = explode_hashtags(posts, keep=())
-    top = tags.agg(F.expr(f"approx_top_k(hashtag, {int(n)}, {int(max_items_tracked)})").alias("top"))
+    tracked = int(max_items_tracked)
+    sketches = (explode_hashtags(posts, keep=())
+                .withColumn("part", F.spark_partition_id() % SKETCH_GROUPS).groupBy("part")
+                .agg(F.expr(f"approx_top_k_accumulate(hashtag, {tracked})").alias("sketch")))
+    # Grouped by a constant, because an empty archive has no sketch to merge.
+    top = (sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+           .select(F.expr(f"approx_top_k_estimate(sketch, {int(n)})").alias("top")))
     return top.select(F.inline("top")).select(F.col("item").alias("hashtag"),
                                              F.col("count").cast("bigint").alias("n"))

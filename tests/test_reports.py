@@ -2,6 +2,7 @@
 
 import pytest
 
+from postlens.operators import reports as R
 from postlens.plans import reports as P
 from tests.conftest import assert_same_rows
 
@@ -59,3 +60,11 @@ def test_daily_counts_sum_to_archive_rows(spark, sf001):
     assert {r[0]: r[1] for r in by_lang} == per_day
     top = P.top_hashtags(spark, sf001).first()
     assert tuple(P.top_hashtag_report(spark, sf001).first()) == (top.hashtag, top.n)
+
+
+def test_approximate_top_hashtags_over_many_partitions(spark):
+    tags = [["Ai"] * (i % 3) + [f"t{i % 7}"] for i in range(300)]
+    posts = spark.createDataFrame([(row,) for row in tags], "hashtags array<string>").repartition(80)
+    found = R.top_hashtags_approx(posts, n=8).collect()
+    assert {(r.hashtag, r.n) for r in found} == {(r.hashtag, r.n) for r in R.top_hashtags(posts, n=8).collect()}
+    assert R.top_hashtags_approx(posts.limit(0)).count() == 0
