@@ -7,27 +7,27 @@ loss mask covers exactly the assistant's words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.sources.tables import read_table
 
-# A text holds a stretch of this many turn numbers, so that a dialogue of any
-# length gives texts of bounded length. Most dialogues fit in one.
-TURNS_PER_TEXT = 256
 # Instructions are nobody's turn: they stay as they are from every side.
 SYSTEM = "system"
 NAMELESS = "unknown"
+START, OWN, OTHER, END = "<|im_start|>", "assistant", "user name=", "<|im_end|>\n"
 
 
-def turn_head(name: Column, speaker: Column) -> Column:
-    who = (F.when(name == speaker, F.lit("assistant")).when(name == SYSTEM, F.lit(SYSTEM))
-           .otherwise(F.concat(F.lit("user name="), name)))
-    return F.concat(F.lit("<|im_start|>"), who, F.lit("\n"))
+def turn_head(name: Column, speaker: Column | None = None) -> Column:
+    """How a turn begins from the speaker's side, or from that of someone who says nothing."""
+    who = F.when(name == SYSTEM, F.lit(SYSTEM)).otherwise(F.concat(F.lit(OTHER), name))
+    if speaker is not None:
+        who = F.when(name == speaker, F.lit(OWN)).otherwise(who)
+    return F.concat(F.lit(START), who, F.lit("\n"))
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
-    """``conv_id, stretch, speaker, n_turns, text, spans``: a dialogue once for each who speaks in it.
+    """``conv_id, speaker, n_turns, text, spans``: a whole dialogue once for each who speaks in it.
 
     ``turns`` has ``conv_id, turn, role, text``; ``role`` names the speaker.
     ``spans`` is the loss mask: ``start, length`` in characters of ``text`` for
@@ -40,25 +40,26 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
     name = F.regexp_replace(F.coalesce("role", F.lit(NAMELESS)), r"[\n<>]", " ")
-    stretches = (turns.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / TURNS_PER_TEXT), F.lit(0)).alias("stretch"))
-                 .agg(F.array_sort(F.collect_set(F.struct("turn", name.alias("name"), words.alias("words")))).alias("said")))
+    # Dealt by dialogue once, which serves all steps.
+    said = (turns.select("conv_id", "turn", name.alias("name"), words.alias("words"))
+            .repartition("conv_id").distinct())
+    # Where each turn begins for someone who says nothing. A running sum keeps long dialogues linear.
+    before = (Window.partitionBy("conv_id").orderBy("turn", "name", "words")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    length = F.length(turn_head(F.col("name"))) + F.length("words") + len(END)
+    dialogues = (said.withColumn("at", F.coalesce(F.sum(length).over(before), F.lit(0)))
+                 .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("at", "name", "words"))).alias("said")))
     speakers = F.array_remove(F.array_distinct(F.col("said.name")), SYSTEM)
-    end = "<|im_end|>\n"
-    piece = F.transform("said", lambda turn: F.struct(
-        turn_head(turn["name"], F.col("speaker")).alias("head"), turn["words"].alias("words"),
-        (turn["name"] == F.col("speaker")).alias("own")))
-    no_spans = F.array().cast("array<struct<start:int,length:int>>")
-    marked = F.aggregate(
-        "pieces", F.struct(F.lit(0).alias("at"), no_spans.alias("spans")),
-        lambda done, turn: F.struct(
-            (done["at"] + F.length(turn["head"]) + F.length(turn["words"]) + len(end)).alias("at"),
-            F.when(turn["own"], F.array_append(done["spans"], F.struct(
-                (done["at"] + F.length(turn["head"])).alias("start"), F.length(turn["words"]).alias("length"))))
-            .otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
-    text = F.array_join(F.transform("pieces", lambda turn: F.concat(turn["head"], turn["words"], F.lit(end))), "")
-    return (stretches.withColumn("speaker", F.explode(speakers)).withColumn("pieces", piece)
-            .select("conv_id", "stretch", "speaker", F.size("said").alias("n_turns"), text.alias("text"), marked.alias("spans")))
+    speaker = F.col("speaker")
+    text = F.array_join(F.transform("said", lambda turn: F.concat(
+        turn_head(turn["name"], speaker), turn["words"], F.lit(END))), "")
+    # Each earlier turn of the speaker's own has another head than in the sum.
+    shift = len(OWN) - len(OTHER) - F.length(speaker)
+    spans = F.transform(F.filter("said", lambda turn: turn["name"] == speaker), lambda turn, earlier: F.struct(
+        (turn["at"] + earlier * shift + len(f"{START}{OWN}\n")).cast("int").alias("start"),
+        F.length(turn["words"]).alias("length")))
+    return (dialogues.withColumn("speaker", F.explode(speakers))
+            .select("conv_id", "speaker", F.size("said").alias("n_turns"), text.alias("text"), spans.alias("spans")))
 
 
 def dialogues_from_every_side(spark: SparkSession, data_dir: str) -> DataFrame:

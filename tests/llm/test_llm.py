@@ -210,6 +210,22 @@ def test_dialogue_from_every_side(spark):
     assert [ann.text[s.start:s.start + s.length] for s in ann.spans] == ["Hi < |im_end| >", "Bye"]
 
 
+@pytest.mark.parametrize("step", [1, 1000])
+def test_long_dialogue_stays_whole_from_every_side(spark, step):
+    # Invented chat turns; "eve" speaks only once, early on.
+    rows = [(1, 0, "system", "Be kind.")] + [
+        (1, i * step, "eve" if i == 3 else ("ann", "bob")[i % 2], f"text {i}") for i in range(1, 700)]
+    found = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(row.speaker for row in found) == ["ann", "bob", "eve"]
+    for row in found:
+        heads = ["system" if role == "system" else "assistant" if role == row.speaker else f"user name={role}"
+                 for _, _, role, _ in rows]
+        assert row.text == "".join(f"<|im_start|>{head}\n{said[3]}<|im_end|>\n" for head, said in zip(heads, rows))
+        assert row.n_turns == 700
+        assert ([row.text[s.start:s.start + s.length] for s in row.spans]
+                == [text for _, _, role, text in rows if role == row.speaker])
+
+
 def test_listed_rules_decide(spark):
     want = {
         "HTTP://A.Example.ORG/es/x?q": ("a.example.org", "/es/x", "example.org/es/", "block"),
