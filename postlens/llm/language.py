@@ -15,6 +15,7 @@ from postlens.sources.tables import read_table
 UNKNOWN = "und"
 # Character pairs and triples fall into this many buckets.
 BUCKETS = 1 << 14
+LETTER = r"\p{L}"
 # At most about this many labelled documents are counted for the model, chosen by id hash.
 TRAINING_DOCUMENTS = 20_000
 
@@ -102,7 +103,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
                 score[some] = chances.max(axis=1)
             yield pd.DataFrame({"lang_pred": best, "score": score})
 
-    known = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    known = F.when(F.col("text").rlike(LETTER), F.col("text"))
     return (docs.withColumn("_found", predict(known))
             .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found"))
 
@@ -121,7 +122,13 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language; the rest go. Columns stay as they are."""
-    model = train_language_model(docs.where(~held_out()))
+    """The documents whose text is in some language; the rest go. Columns stay as they are.
+
+    All documents labelled with a language train the model. Where there are none,
+    any text with a letter counts as being in some language.
+    """
+    model = train_language_model(docs.where(F.col("lang") != UNKNOWN))
+    if not model[0]:
+        return docs.where(F.col("text").rlike(LETTER))
     return (identify_languages(docs.select("text", F.struct("*").alias("doc")), model)
             .where(F.col("lang_pred") != UNKNOWN).select("doc.*"))

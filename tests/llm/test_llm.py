@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -154,6 +155,17 @@ def test_texts_without_letters_have_no_language(spark, odd_dir):
         assert (row.lang_pred != "und") == lettered and 0 <= row.score <= 1
 
 
+@pytest.mark.parametrize("lang", [None, "und", "en"])
+def test_documents_stay_when_few_or_none_are_labelled(spark, lang):
+    # The one document that may have a label is among those that predictions hold out from training.
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 0)
+    texts = {held: "plain words", 101: "more words", 102: "12 34 !!", 103: "", 104: None}
+    rows = [(i, text, lang if i == held else None) for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {held, 101}
+
+
 def test_fingerprints_see_shared_text():
     half = BASE[:len(BASE) // 2] + " ".join(f"new{i}" for i in range(60))
     assert phrases.fingerprint(None) == phrases.fingerprint("") == ""
