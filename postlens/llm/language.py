@@ -16,7 +16,7 @@ UNKNOWN = "und"
 # Character pairs and triples fall into this many buckets.
 BUCKETS = 1 << 14
 LETTER = r"\p{L}"
-# At most about this many labelled documents are counted for the model, chosen by id hash.
+# At most about this many labelled documents are counted for the model, chosen by id hash within each language.
 TRAINING_DOCUMENTS = 20_000
 
 
@@ -60,6 +60,17 @@ def count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "bucket": filled.astype("int32"), "n": counts[filled].astype("int64")})
 
 
+def even_limit(sizes: list[int], bound: int) -> float:
+    """The most that each group may keep so that all keep ``bound`` together; small groups keep all they have."""
+    left = bound
+    for place, size in enumerate(sorted(sizes)):
+        limit = left / (len(sizes) - place)
+        if size > limit:
+            return limit
+        left -= size
+    return float("inf")
+
+
 def train_language_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities per bucket, from ``doc_id, lang, text``.
 
@@ -67,10 +78,12 @@ def train_language_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     beforehand. Without any labelled row the model knows no language.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    total = labelled.count()
-    if total > TRAINING_DOCUMENTS:
-        place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000))
-        labelled = labelled.where(place < int(1_000_000 * TRAINING_DOCUMENTS / total))
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    limit = even_limit(list(sizes.values()), TRAINING_DOCUMENTS)
+    crowded = [F.lit(x) for lang, size in sizes.items() if size > limit for x in (lang, limit / size)]
+    if crowded:
+        place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) / 1_000_000
+        labelled = labelled.where(place < F.coalesce(F.create_map(*crowded)[F.col("lang")], F.lit(1.0)))
     counted = (labelled.select("lang", "text").mapInPandas(count_ngrams, "lang string, bucket int, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["lang"].unique())

@@ -155,6 +155,18 @@ def test_texts_without_letters_have_no_language(spark, odd_dir):
         assert (row.lang_pred != "und") == lettered and 0 <= row.score <= 1
 
 
+def test_rare_languages_stay_in_a_bounded_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 300)
+    docs = spark.range(6000).selectExpr(
+        "id as doc_id", "case when id < 3 then 'fi' when id < 1000 then 'fr' else 'en' end as lang",
+        "case when id < 3 then 'yö' when id < 1000 then 'nuit' else 'night' end as text")
+    languages, weights = language.train_language_model(docs)
+    assert languages == ["en", "fi", "fr"]
+    found = language.identify_languages(docs.where("doc_id in (0, 500, 5000)"), (languages, weights)).collect()
+    assert all(row.lang_pred == row.lang for row in found)
+    assert language.even_limit([3, 997, 5000], 300) == 148.5 and language.even_limit([3, 4], 7) == float("inf")
+
+
 @pytest.mark.parametrize("lang", [None, "und", "en"])
 def test_documents_stay_when_few_or_none_are_labelled(spark, lang):
     # The one document that may have a label is among those that predictions hold out from training.
