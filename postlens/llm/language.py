@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.textbytes import BLOCK_BYTES
 from postlens.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -20,44 +19,26 @@ LETTER = r"\p{L}"
 TRAINING_DOCUMENTS = 20_000
 
 
-def text_blocks(texts: pd.Series) -> Iterator[list[str]]:
-    """Consecutive texts with a bounded number of characters together."""
-    block, size = [], 0
-    for text in texts:
-        if block and size + len(text) > BLOCK_BYTES // 4:
-            yield block
-            block, size = [], 0
-        block.append(text)
-        size += len(text)
-    if block:
-        yield block
-
-
-def ngram_counts(texts: list[str]) -> np.ndarray:
-    """How often each bucket's n-grams occur in each text: one row per text."""
-    counts = np.zeros((len(texts), BUCKETS))
-    for row, text in enumerate(texts):
-        codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-        pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)
-        triples = (pairs[:-1] ^ (pairs[:-1] >> np.uint32(15))) * np.uint32(0xC2B2AE35) + codes[2:] * np.uint32(0x27D4EB2F)
-        for grams in (pairs, triples):
-            counts[row] += np.bincount((grams ^ (grams >> np.uint32(13))) * np.uint32(0x165667B1) >> np.uint32(18),
-                                       minlength=BUCKETS)
-    return counts
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text's n-grams and how often each occurs."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)
+    triples = (pairs[:-1] ^ (pairs[:-1] >> np.uint32(15))) * np.uint32(0xC2B2AE35) + codes[2:] * np.uint32(0x27D4EB2F)
+    grams = np.concatenate([pairs, triples])
+    buckets = (grams ^ (grams >> np.uint32(13))) * np.uint32(0x165667B1) >> np.uint32(18)
+    return np.unique(buckets.astype(np.uint16), return_counts=True)
 
 
 def count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From ``lang, text`` to each task's ``lang, bucket, n``."""
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            for block in text_blocks(texts):
-                for at in range(0, len(block), 64):
-                    counts = ngram_counts(block[at:at + 64]).sum(axis=0)
-                    totals[lang] = totals.get(lang, 0) + counts
+        for lang, text in zip(batch["lang"], batch["text"]):
+            buckets, counts = ngram_counts(text)
+            totals.setdefault(lang, np.zeros(BUCKETS, np.int64))[buckets] += counts
     for lang, counts in totals.items():
         filled = np.flatnonzero(counts)
-        yield pd.DataFrame({"lang": lang, "bucket": filled.astype("int32"), "n": counts[filled].astype("int64")})
+        yield pd.DataFrame({"lang": lang, "bucket": filled.astype("int32"), "n": counts[filled]})
 
 
 def even_limit(sizes: list[int], bound: int) -> float:
@@ -104,16 +85,14 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         languages, weights = shared.value
+        by_bucket = np.ascontiguousarray(weights.T)
         for texts in batches:
             best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            rows = np.flatnonzero(texts.notna()) if languages else []
-            for at in range(0, len(rows), 64):
-                some = rows[at:at + 64]
-                logs = ngram_counts(list(texts.iloc[some])) @ weights.T
-                chances = np.exp(logs - logs.max(axis=1, keepdims=True))
-                chances /= chances.sum(axis=1, keepdims=True)
-                best[some] = np.array(languages, object)[chances.argmax(axis=1)]
-                score[some] = chances.max(axis=1)
+            for row in np.flatnonzero(texts.notna()) if languages else []:
+                buckets, counts = ngram_counts(texts.iloc[row])
+                logs = by_bucket[buckets].T @ counts
+                chances = np.exp(logs - logs.max())
+                best[row], score[row] = languages[chances.argmax()], chances.max() / chances.sum()
             yield pd.DataFrame({"lang_pred": best, "score": score})
 
     known = F.when(F.col("text").rlike(LETTER), F.col("text"))

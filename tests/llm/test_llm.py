@@ -155,6 +155,12 @@ def test_texts_without_letters_have_no_language(spark, odd_dir):
         assert (row.lang_pred != "und") == lettered and 0 <= row.score <= 1
 
 
+def test_only_buckets_that_occur_are_counted():
+    buckets, counts = language.ngram_counts("aaaa")
+    # Pairs and triples of " aaaa ".
+    assert len(buckets) == len(set(buckets)) <= 6 and sorted(counts)[-2:] == [2, 3] and counts.sum() == 9
+
+
 def test_rare_languages_stay_in_a_bounded_sample(spark, monkeypatch):
     monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 300)
     docs = spark.range(6000).selectExpr(
