@@ -2,8 +2,8 @@
 
 Trees are laid out on a bounded sample; every vector is then put into its leaf
 in each tree. A query walks all trees through one priority queue, nearest side
-of any split first, until it has seen LEAVES leaves, and its neighbours are the
-best exact products among their vectors. For products to follow distance, every
+of any split first, until it has seen LEAVES leaves and enough vectors, and its
+neighbours are the best exact products among them. For products to follow distance, every
 vector gets one more component that fills its length up to the longest one's.
 """
 
@@ -80,16 +80,22 @@ def leaves_of(rows: np.ndarray, directions: np.ndarray, cuts: np.ndarray) -> np.
     return node
 
 
-def search_forest(margins: np.ndarray, leaves: int) -> list[tuple[int, int]]:
-    """The first ``leaves`` leaves (tree, node) of one query by the shared queue; ``margins`` by tree and node."""
+def search_forest(margins: np.ndarray, leaves: int, sizes: dict[tuple[int, int], int]) -> list[tuple[int, int]]:
+    """The first ``leaves`` leaves (tree, node) of one query by the shared queue; ``margins`` by tree and node.
+
+    More follow until one tree's leaves, which share no vector, hold NEIGHBOURS
+    besides the query by ``sizes``, or none is left.
+    """
     nodes = margins.shape[1]
     sides = margins.tolist()
     queue = [(-np.inf, tree, 0) for tree in range(len(sides))]
     found: list[tuple[int, int]] = []
-    while queue and len(found) < leaves:
+    seen = [0] * len(sides)
+    while queue and (len(found) < leaves or max(seen) <= NEIGHBOURS):
         near, tree, node = heapq.heappop(queue)
         if node >= nodes:
             found.append((tree, node))
+            seen[tree] += sizes.get((tree, node), 0)
             continue
         margin = sides[tree][node]
         heapq.heappush(queue, (max(near, margin), tree, 2 * node + 1))
@@ -150,16 +156,17 @@ def nearest_neighbours(vectors: DataFrame, queries: Column) -> DataFrame:
                 rows = np.hstack([matrix(some["embedding"]), np.zeros((len(some), 1))])
                 margins = np.einsum("tnd,qd->qtn", directions, rows, optimize=True) - cuts
                 for vec_id, vector, own in zip(some["vec_id"], some["embedding"], margins):
-                    found = np.array(search_forest(own, LEAVES)).reshape(-1, 2)
+                    found = np.array(search_forest(own, LEAVES, sizes)).reshape(-1, 2)
                     yield pd.DataFrame({"query_id": vec_id, "embedding": [vector] * len(found),
                                         "tree": found[:, 0], "leaf": found[:, 1]})
 
     placed = vectors.mapInPandas(place_rows, "vec_id long, embedding array<float>, tree int, leaf int")
-    asked = vectors.where(queries).mapInPandas(place_queries, "query_id long, embedding array<float>, tree int, leaf int")
-    parts = (placed.groupBy("tree", "leaf").agg(F.count("*").alias("n"))
-             .select("tree", "leaf", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts")))
     # One row per leaf; there are at most TREES * 2**DEPTH leaves.
-    parts = F.broadcast(parts)
+    filled = placed.groupBy("tree", "leaf").agg(F.count("*").alias("n"), F.count_distinct("vec_id").alias("ids")).collect()
+    sizes = {(row.tree, row.leaf): row.ids for row in filled}
+    asked = vectors.where(queries).mapInPandas(place_queries, "query_id long, embedding array<float>, tree int, leaf int")
+    parts = F.broadcast(vectors.sparkSession.createDataFrame(
+        [(row.tree, row.leaf, -(-row.n // PART_ROWS)) for row in filled], "tree int, leaf int, parts int"))
     placed = placed.join(parts, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
     asked = (asked.join(parts, ["tree", "leaf"])
              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))).drop("parts"))

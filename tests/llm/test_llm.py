@@ -219,6 +219,13 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_small_tables_give_all_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(18, 8))
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, table.vec_id >= 0).groupBy("query_id").count().collect()
+    assert {row.query_id: row["count"] for row in found} == {i: 17 for i in range(18)}
+
+
 def test_quality_model_orders_grades():
     random = np.random.default_rng(3)
     grades = random.integers(0, 3, 900)
