@@ -18,7 +18,7 @@ from postlens.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
 RULES = (("org/", ALLOW), ("example.org/es/", BLOCK), ("example.org/en/1", BLOCK), ("com/fr/", ALLOW), ("com/de/", BLOCK))
-# At most about this many labelled URLs train the model, chosen by id hash.
+# At most about this many labelled URLs train the trees, chosen by id hash.
 TRAINING_URLS = 20_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ("url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_ratio", "hyphens",
@@ -75,13 +75,15 @@ def train_url_model(labelled: DataFrame, work: Workspace) -> tuple[DataFrame, fl
 
     Without URLs of both verdicts there is nothing to learn and no model.
     """
-    total = labelled.count()
+    labelled = labelled.withColumn("label", (F.col("verdict") == BLOCK).cast("double"))
+    total, usual = labelled.agg(F.count("*"), F.avg("label")).first()
+    suffixes = work.save(labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
+                         .agg((F.count("*") / F.lit(max(total, 1))).alias("suffix_share"),
+                              F.avg("label").alias("suffix_blocked")))
     place = F.pmod(F.xxhash64("page_id", F.lit("urls")), F.lit(1_000_000))
     sample = work.save(lexical_features(labelled.where(place <= 1_000_000 * TRAINING_URLS // max(total, 1)))
-                       .withColumn("label", (F.col("verdict") == BLOCK).cast("double")).coalesce(4))
-    size, low, high, usual = sample.agg(F.count("*"), F.min("label"), F.max("label"), F.avg("label")).first()
-    suffixes = work.save(sample.groupBy("suffix").agg((F.count("*") / F.lit(max(size, 1))).alias("suffix_share"),
-                                                      F.avg("label").alias("suffix_blocked")))
+                       .coalesce(4))
+    low, high = sample.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return suffixes, usual or 0.0, None
     rows = assembled(with_suffix_statistics(sample, suffixes, usual)).select("features", "label").persist()

@@ -278,6 +278,16 @@ def test_listed_rules_decide(spark):
         assert row.verdict == verdict if verdict else row.verdict in ("allow", "block")
 
 
+def test_suffix_statistics_cover_all_labelled_urls(spark, monkeypatch):
+    monkeypatch.setattr(urls, "TRAINING_URLS", 50)
+    pages = spark.range(1000).selectExpr(
+        "id as page_id", "concat('http://a.s', id % 250, '/') as url", "concat('a.s', id % 250) as host", "'/' as path",
+        "if(id < 250, 'block', 'allow') as verdict")
+    suffixes, usual, _ = urls.train_url_model(pages, Workspace(spark, "test"))
+    found = {(row.suffix_share, row.suffix_blocked) for row in suffixes.collect()}
+    assert suffixes.count() == 250 and found == {(0.004, 0.25)} and usual == 0.25
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_dir):
     folder, _ = odd_dir
     docs = spark.read.parquet(f"{folder}/documents.parquet")
