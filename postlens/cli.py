@@ -4,12 +4,15 @@
     spark-submit run_postlens.py train   --corpus s3://.../labeled_posts --model s3://.../model
     spark-submit run_postlens.py score   --posts s3://.../posts_archive --model s3://.../model \\
                                          --out s3://.../posts_sentiment --daily-csv s3://.../daily
+    spark-submit run_postlens.py score-new --posts s3://.../posts_archive --model s3://.../model \\
+                                         --scores s3://.../post_scores --run-number 12
     spark-submit run_postlens.py charts  --scored s3://.../posts_sentiment --posts s3://.../posts_archive \\
                                          --out s3://.../charts
     spark-submit run_postlens.py ingest  --statuses s3://.../landed --topic s3://.../topic \\
                                          --errors s3://.../errors [--stream --checkpoint ...]
     spark-submit run_postlens.py streams --root s3://.../postlens \\
                                          (--topic-path s3://.../dumps | --kafka-bootstrap host:9092)
+    spark-submit run_postlens.py compact --root s3://.../postlens
 """
 
 from __future__ import annotations
@@ -18,24 +21,24 @@ import argparse
 import json
 import sys
 
-from postlens.operators.reports import top_hashtags
-from postlens.operators.sentiment import (
-    binarize_labels,
-    load_model,
-    sample_rows,
-    sentiment_daily,
-    sentiment_distribution,
-)
+from postlens.operators.sentiment import binarize_labels, load_model, sample_rows, sentiment_daily
 from postlens.plans.ingest import ingest_statuses
 from postlens.plans.reports import run_batch_reports
-from postlens.plans.sentiment import score_and_store, train_and_save
+from postlens.plans.sentiment import append_new_scores, export_charts, score_and_store, train_and_save
 from postlens.schemas import POST, SCORED_POST, require_columns
 from postlens.session import build_session, use_utc
 from postlens.sources.corpus import read_labeled
 from postlens.sources.messages import read_message_stream
 from postlens.sources.report_files import export_report_csv
 from postlens.sources.statuses import read_statuses
-from postlens.streaming.jobs import Trigger, TopicJobPaths, run_streams, start_feed_ingest, start_scoring
+from postlens.streaming.jobs import (
+    TopicJobPaths,
+    Trigger,
+    compact_archive,
+    run_streams,
+    start_feed_ingest,
+    start_scoring,
+)
 
 
 def _session(streaming: bool = False):
@@ -70,16 +73,26 @@ def _score(args) -> None:
         export_report_csv(sentiment_daily(scored), args.daily_csv)
 
 
+def _score_new(args) -> None:
+    spark = _session()
+    use_utc(spark)
+    posts = spark.read.parquet(args.posts)
+    require_columns(posts, POST)
+    new = append_new_scores(spark, load_model(args.model), posts, args.scores, args.run_number)
+    print(json.dumps({"scored": new.count()}))
+
+
 def _charts(args) -> None:
     spark = _session()
     use_utc(spark)
     scored = spark.read.schema(SCORED_POST).parquet(args.scored)
-    out = args.out.rstrip("/")
-    # One row per day, per label (three) and per top tag: small enough for one file each.
-    export_report_csv(sentiment_daily(scored), f"{out}/sentiment_daily", single_file=True)
-    export_report_csv(sentiment_distribution(scored), f"{out}/sentiment_distribution", single_file=True)
-    tags = top_hashtags(spark.read.parquet(args.posts), n=args.top, min_count=args.min_count)
-    export_report_csv(tags, f"{out}/top_hashtags", single_file=True)
+    export_charts(scored, spark.read.parquet(args.posts), args.out, args.top, args.min_count)
+
+
+def _compact(args) -> None:
+    spark = _session()
+    paths = TopicJobPaths(args.root)
+    print(json.dumps({"upto_batch": compact_archive(spark, paths.archive, paths.archive_compacted)}))
 
 
 def _ingest(args) -> None:
@@ -104,15 +117,16 @@ def _streams(args) -> None:
     def source():
         if kafka:
             return read_message_stream(spark, kafka=kafka, starting=args.starting)
-        return read_message_stream(spark, path=args.topic_path,
-                                   max_files_per_trigger=args.max_files_per_trigger)
+        return read_message_stream(spark, path=args.topic_path, starting=args.starting,
+                                   max_files_per_trigger=args.max_files_per_trigger,
+                                   positions=paths.checkpoint("start"))
 
     trigger = Trigger(available_now=True) if args.once else Trigger()
     paths = TopicJobPaths(args.root)
     queries = run_streams(source, paths, args.window, args.watermark, trigger=trigger)
     if args.score_model:
         queries.append(start_scoring(source(), load_model(args.score_model),
-                                     f"{paths.root}/tables/posts_sentiment", paths.checkpoint("scoring"),
+                                     paths.scores, paths.checkpoint("scoring"),
                                      trigger))
     if args.once:
         for query in queries:
@@ -148,6 +162,14 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--daily-csv")
     s.set_defaults(run=_score)
 
+    n = sub.add_parser("score-new", help="score only posts that no earlier run has scored")
+    n.add_argument("--posts", required=True)
+    n.add_argument("--model", required=True)
+    n.add_argument("--scores", required=True, help="folder of all runs' scores")
+    n.add_argument("--run-number", type=int, required=True,
+                   help="a new number for each run; repeat it to repeat a run that failed")
+    n.set_defaults(run=_score_new)
+
     c = sub.add_parser("charts", help="export the chart data: daily sentiment, label counts, top hashtags")
     c.add_argument("--scored", required=True)
     c.add_argument("--posts", required=True)
@@ -167,6 +189,10 @@ def parser() -> argparse.ArgumentParser:
     i.add_argument("--checkpoint")
     i.set_defaults(run=_ingest)
 
+    k = sub.add_parser("compact", help="fold the archive stream's small batches into larger files")
+    k.add_argument("--root", required=True, help="the folder given to streams")
+    k.set_defaults(run=_compact)
+
     st = sub.add_parser("streams", help="run the archive and window metric streams")
     st.add_argument("--root", required=True)
     st.add_argument("--topic-path")

@@ -7,6 +7,8 @@ tables and on streams, and its cost grows linearly with the input.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from postlens.schemas import MESSAGE, POST_COLUMNS
 DEFAULT_KEYWORDS = ("data", "ai", "cloud", "spark")
 DEFAULT_LANGS = ("en", "fr", "und")
 
+# Where ingestion sends accepted posts and rejected statuses.
+POSTS_TOPIC, ERRORS_TOPIC = "social_posts", "social_errors"
+
 # Reasons given to rejected input.
 MISSING_ID = "missing_id"
 BAD_TIME = "bad_time"
@@ -55,8 +60,8 @@ def status_language(col: Column) -> Column:
     return F.when(col.isNull() | (col == ""), F.lit("und")).otherwise(col)
 
 
-def normalize_status(statuses: DataFrame, ingest_time: Column | None = None) -> DataFrame:
-    """Flatten nested statuses to the ten message fields, with defaults.
+def normalize_status(statuses: DataFrame, ingest_time: Column | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """Flatten nested statuses to the ten message fields, with defaults, followed by the columns ``keep``.
 
     ``created_at`` becomes a UTC instant (a missing offset is UTC); a null time
     takes ``ingest_time``, by default the row's ``received_at``, so reruns agree.
@@ -78,6 +83,7 @@ def normalize_status(statuses: DataFrame, ingest_time: Column | None = None) ->
                    F.array().cast("array<string>")).alias("hashtags"),
         F.coalesce(F.col("favourites_count"), F.lit(0)).alias("favourites"),
         F.coalesce(F.col("reblogs_count"), F.lit(0)).alias("reblogs"),
+        *keep,
     )
     return statuses.select(fields.alias("m")).select("m.*")
 
@@ -175,6 +181,38 @@ def feed_ingest(statuses: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS,
     return accepted, dead_letter_statuses(statuses)
 
 
+def current_posts(statuses: DataFrame) -> DataFrame:
+    """One archive row and ``received_at`` per post, from its latest valid delivery.
+
+    The feed delivers a status again when it is edited, and sometimes for no
+    reason. All columns come from the delivery with the greatest
+    ``received_at``; among several of the same time the greatest row wins,
+    compared column by column with null lowest, so any order of the rows gives
+    the same result. Deliveries are compared before the shuffle too, so a post
+    delivered very often costs one row per task.
+    """
+    rows = normalize_status(valid_statuses(statuses), keep=("received_at",))
+    columns = [{"language": "lang", "content": "content_txt"}.get(c, c) for c in rows.columns]
+    rows = rows.toDF(*columns).select(*POST_COLUMNS, "received_at")
+    latest = F.max(F.struct(F.col("received_at").alias("at"), F.struct(*rows.columns).alias("row")))
+    return rows.groupBy(F.col("id").alias("key")).agg(latest.alias("latest")).select("latest.row.*")
+
+
+def topic_entries(statuses: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS,
+                  langs: Iterable[str] = DEFAULT_LANGS) -> DataFrame:
+    """What ingestion publishes: ``topic, value`` of every accepted post and every rejected status.
+
+    Posts are messages on POSTS_TOPIC. A rejected status is a JSON object on
+    ERRORS_TOPIC with its reason as ``error``, and ``id``, ``received_at`` and
+    ``payload``. Valid statuses that the filters drop give nothing.
+    """
+    accepted, rejected = feed_ingest(statuses, keywords, langs)
+    error = F.to_json(F.struct(F.col("reason").alias("error"), "id", "received_at", "payload"),
+                      {"ignoreNullFields": "false"})
+    return (serialize_messages(accepted).select(F.lit(POSTS_TOPIC).alias("topic"), "value")
+            .unionByName(rejected.select(F.lit(ERRORS_TOPIC).alias("topic"), error.alias("value"))))
+
+
 # --------------------------------------------------------------------------- messages
 
 def serialize_messages(messages: DataFrame, lang_col: str = "language",
@@ -207,27 +245,34 @@ def _payload_text(entries: DataFrame) -> Column:
 
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-TEXT_FIELDS = {field.name for field in MESSAGE if isinstance(field.dataType, T.StringType)}
 
 
 def _parse_payloads(entries: DataFrame, keep: Iterable[str]) -> DataFrame:
     """``keep``, the ``payload`` text and ``m``, its message fields; null unless it is one complete JSON object.
 
     Parsed as the only element of an array, a payload with anything after its
-    object is no element or several. A text field sent as another type is null.
+    object is no element or several. That parser turns whatever stands where text
+    is declared into text, so ``kinds``, the types as sent, decides: a text field
+    sent as another type is null, and so is a tag list that holds anything but
+    text and nulls.
     """
     text = _payload_text(entries)
     several = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE), STRICT_JSON)
-    row = F.struct(text.alias("payload"), several.alias("several"),
-                   F.try_parse_json(text).alias("raw"))
+    kinds = F.concat(F.lit(" "), F.substring(F.schema_of_variant(F.try_parse_json(text)), len("OBJECT<") + 1, 1 << 20))
+    row = F.struct(text.alias("payload"), several.alias("several"), kinds.alias("kinds"))
 
-    def field(name: str) -> Column:
-        if name not in TEXT_FIELDS:
+    def field(name: str, kind: T.DataType) -> Column:
+        sent = {T.StringType(): ("STRING",), T.ArrayType(T.StringType()): ("ARRAY<STRING>", "ARRAY<VOID>")}.get(kind)
+        if sent is None:
             return F.col("found")[name]
-        kind = F.schema_of_variant(F.try_variant_get("raw", f"$.{name}", "variant"))
-        return F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", F.col("found")[name])
-
-    fields = F.struct(*(field(name).alias(name) for name in MESSAGE.fieldNames()))
+        listed = reduce(or_, (F.col("kinds").contains(f" {name}: {one}") for one in sent))
+        # An object within the payload may have fields of the same names.
+        alone = F.schema_of_variant(F.try_variant_get(F.try_parse_json("payload"), f"$.{name}", "variant"))
+        fits = F.when(F.col("kinds").contains("OBJECT<"), alone.isin(*sent)).otherwise(listed)
+        # No types are known where a name occurs twice; the last one counts then.
+        return F.when(F.col("kinds").isNull() | fits, F.col("found")[name])
+
+    fields = F.struct(*(field(f.name, f.dataType).alias(f.name) for f in MESSAGE))
     return (entries.select(*keep, _expand_once(row))
             .withColumn("found", F.when(F.size("several") == 1, F.get("several", F.lit(0))))
             .select(*keep, "payload", F.when(F.col("found").isNotNull(), fields).alias("m")))

@@ -7,7 +7,6 @@ processed independently.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +15,10 @@ from postlens.functions.time import parse_iso_instant
 from postlens.operators import ingest as I
 from postlens.operators.reports import hashtags_by_hour
 from postlens.plans.common import prepare
-from postlens.schemas import TOPIC_ENTRY
+from postlens.schemas import FLAT_MESSAGE, TOPIC_ENTRY
 from postlens.session import run_dir
 from postlens.sources.corpus import read_labeled
+from postlens.sources.messages import read_topics, write_messages
 from postlens.sources.statuses import read_statuses as read_status_table
 from postlens.sources.tables import read_posts, table_path
 
@@ -81,16 +81,13 @@ def ingest_statuses(statuses: DataFrame, topic_path: str, errors_path: str,
 
     Appends rejected rows (reason and payload) as JSON lines to ``errors_path``
     and every accepted message as one JSON text line to ``topic_path``, as a
-    topic would receive them. The input is persisted once so both outputs come
-    from one scan. Read the messages back with ``read_topic_messages``.
+    topic would receive them. Each output scans the statuses for itself, which
+    costs less than storing all of them. Read the messages back with
+    ``read_topic_messages``.
     """
-    cached = statuses.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted, rejected = I.feed_ingest(cached, keywords, langs)
-        rejected.write.mode("append").json(errors_path)
-        I.serialize_messages(accepted).write.mode("append").text(topic_path)
-    finally:
-        cached.unpersist()
+    accepted, rejected = I.feed_ingest(statuses, keywords, langs)
+    rejected.write.mode("append").json(errors_path)
+    I.serialize_messages(accepted).write.mode("append").text(topic_path)
 
 
 def read_topic_messages(spark: SparkSession, topic_path: str) -> DataFrame:
@@ -112,6 +109,44 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_messages(spark, f"{out}/topic")
 
 
+def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every post that the feed delivered, however often it came."""
+    prepare(spark)
+    return I.current_posts(_statuses(spark, data_dir))
+
+
+def publish_feed(statuses: DataFrame, kafka: dict[str, str] | None = None, path: str | None = None,
+                 keywords=I.DEFAULT_KEYWORDS, langs=I.DEFAULT_LANGS) -> None:
+    """Ingest statuses and send accepted posts and rejected statuses to their topics.
+
+    One write sends both, to the broker that ``kafka`` names or to files under ``path``.
+    """
+    write_messages(I.topic_entries(statuses, keywords, langs), kafka=kafka, path=path)
+
+
+def read_feed_topics(spark: SparkSession, path: str) -> DataFrame:
+    """Both topics that ``publish_feed`` wrote to files: ``topic``, ``error`` and the ten message fields.
+
+    An error has its reason and no fields, a post its fields and no error.
+    """
+    entries = read_topics(spark, path)
+    failed = F.col("topic") == I.ERRORS_TOPIC
+    errors = (entries.where(failed)
+              .select("topic", F.get_json_object("value", "$.error").alias("error")))
+    posts = I.decode_messages(entries.where(~failed), keep=("topic",)).withColumn(
+        "created_at", parse_iso_instant(F.col("created_at"), offset_required=True))
+    both = errors.unionByName(posts, allowMissingColumns=True)
+    return both.select("topic", "error", *(F.col(f.name).cast(f.dataType) for f in FLAT_MESSAGE))
+
+
+def feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw statuses published to the post and the error topic, read back from there."""
+    prepare(spark)
+    path = f"{run_dir(spark, 'feed_to_topics')}/topics"
+    publish_feed(_statuses(spark, data_dir), path=path)
+    return read_feed_topics(spark, path)
+
+
 def ingest_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses through ingestion, the topic (as JSON text) and decoding, to archive rows."""
     prepare(spark)

@@ -8,8 +8,11 @@ nightly job from one narrow, persisted projection of the archive.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import reports as R
 from postlens.operators import windows as W
@@ -164,6 +167,20 @@ def run_batch_reports(spark: SparkSession, posts: DataFrame, out_dir: str,
         narrow.unpersist()
 
 
+def batch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly job over the archive; its six report tables read back as one.
+
+    ``report`` names the table a row is from; columns that a report lacks are null.
+    """
+    paths = run_batch_reports(spark, read_posts(spark, data_dir), table_dir(spark, data_dir, "batch_report_job"))
+    tables = [spark.read.parquet(path).withColumn("report", F.lit(REPORT_TABLES[name].removeprefix("batch_")))
+              for name, path in paths.items()]
+    keys = {"username": "name", "hashtag": "name", "lang": "name"}
+    joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                    (table.withColumnsRenamed(keys) for table in tables))
+    return joined.select("report", "day", "hour", "name", "posts_count", "avg_len")
+
+
 # ----------------------------------------------------------------------------- SQL
 # The same reports stated in plain SQL over the ``posts_archive`` table, with
 # times taken in UTC.
@@ -252,3 +269,13 @@ SELECT date_trunc('minute', created_at AT TIME ZONE 'UTC') AS window_start,
 FROM posts_archive WHERE created_at IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+BATCH_REPORTS_SQL = f"""
+SELECT 'active_users' AS report, CAST(NULL AS DATE) AS day, CAST(NULL AS TIMESTAMP) AS hour, username AS name,
+       posts_count, avg_len FROM ({ACTIVE_USERS_SQL})
+UNION ALL SELECT 'hashtag_by_hour', NULL, hour, hashtag, posts_count, NULL FROM ({HASHTAG_HOUR_SQL})
+UNION ALL SELECT 'top_hashtag', NULL, NULL, hashtag, posts_count, NULL FROM ({TOP_HASHTAG_SQL})
+UNION ALL SELECT 'posts_per_day', day, NULL, NULL, posts_count, NULL FROM ({POSTS_PER_DAY_SQL})
+UNION ALL SELECT 'avg_len_per_day', day, NULL, NULL, NULL, avg_len FROM ({AVG_LENGTH_PER_DAY_SQL})
+UNION ALL SELECT 'posts_by_lang_per_day', day, NULL, lang, posts_count, NULL FROM ({POSTS_BY_LANG_PER_DAY_SQL})
+"""

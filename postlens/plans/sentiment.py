@@ -11,17 +11,21 @@ import hashlib
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions.text import clean_text_col
 from postlens.operators import evaluation as E
 from postlens.operators import sentiment as S
+from postlens.operators.reports import top_hashtags
 from postlens.plans.common import prepare
+from postlens.schemas import HASHTAG_COUNT, LABEL_COUNT, POST_SCORE, SCORED_POST, SENTIMENT_DAILY
 from postlens.session import run_dir, shared_dir, table_dir
 from postlens.sources.corpus import read_labeled
-from postlens.sources.tables import path_exists, read_posts, table_path, write_table
+from postlens.sources.report_files import export_report_csv, read_report_csv
+from postlens.sources.tables import path_exists, read_posts, read_table, table_path, write_table
+from postlens.streaming.sinks import BATCH_ID, read_batches, write_batch
 
 SCORED_TABLE = "posts_sentiment"
 # Bumped whenever the pipeline's stages or parameters change, so a model saved
@@ -226,9 +230,109 @@ def sentiment_daily_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(DAILY_VIEW)
 
 
+def stored_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The scores of all scoring runs at ``path``, under the schema of stored scores."""
+    return read_batches(spark, path, POST_SCORE)
+
+
+def append_new_scores(spark: SparkSession, model: PipelineModel, posts: DataFrame, path: str, run: int,
+                      scored_at: Column | None = None) -> DataFrame:
+    """Score the posts that no other run at ``path`` has scored, and add them there as run ``run``.
+
+    Each run has its own folder, so earlier scores stay as they are. A run that
+    stopped midway can be repeated under its number: it then replaces what it
+    had written and nothing else. Returns the run's rows, with text and labels.
+    """
+    earlier = read_batches(spark, path, POST_SCORE, with_batch_id=True).where(F.col(BATCH_ID) != run)
+    new = S.score_posts(model, S.unscored_posts(posts, earlier))
+    write_batch(new.withColumn("scored_at", F.current_timestamp() if scored_at is None else scored_at), path, run)
+    return read_batches(spark, path, SCORED_POST, with_batch_id=True).where(F.col(BATCH_ID) == run).drop(BATCH_ID)
+
+
+def score_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the archived posts that are not among the stored scores ``post_scores``, and add them."""
+    prepare(spark)
+    path = f"{run_dir(spark, 'score_new_posts')}/post_scores"
+    write_batch(read_table(spark, data_dir, "post_scores", POST_SCORE), path, 0)
+    return append_new_scores(spark, trained_model(spark, data_dir), read_posts(spark, data_dir), path, run=1)
+
+
+# --------------------------------------------------------------------------- reports
+
+def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How posts on each hashtag feel, by their latest stored scores."""
+    prepare(spark)
+    return S.sentiment_by_hashtag(read_table(spark, data_dir, "post_scores", POST_SCORE), read_posts(spark, data_dir))
+
+
+CHARTS = {"sentiment_dist": LABEL_COUNT, "sentiment_daily": SENTIMENT_DAILY, "top_hashtags": HASHTAG_COUNT}
+
+
+def export_charts(scores: DataFrame, posts: DataFrame, out_dir: str, top: int = 30, min_count: int = 1) -> None:
+    """Write the data behind the charts as CSV, one folder per name in CHARTS, replacing earlier exports.
+
+    ``scores`` has one labelled row per post. Every report is small: a row per
+    label, per day and per top tag.
+    """
+    reports = {"sentiment_dist": S.sentiment_distribution(scores), "sentiment_daily": S.sentiment_daily(scores),
+               "top_hashtags": top_hashtags(posts, n=top, min_count=min_count)}
+    for name, report in reports.items():
+        export_report_csv(report, f"{out_dir.rstrip('/')}/{name}", single_file=True)
+
+
+def chart_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three chart exports from the stored scores and the archive, loaded back as one table."""
+    prepare(spark)
+    out = table_dir(spark, data_dir, "chart_export_job")
+    scores = S.latest_scores(read_table(spark, data_dir, "post_scores", POST_SCORE)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        export_charts(scores, read_posts(spark, data_dir), out)
+    finally:
+        scores.unpersist()
+    dist, daily, tags = (read_report_csv(spark, f"{out}/{name}", schema).withColumn("chart", F.lit(name))
+                         for name, schema in CHARTS.items())
+    return (dist.withColumnRenamed("label_str", "name")
+            .unionByName(daily.withColumnRenamed("n_posts", "n"), allowMissingColumns=True)
+            .unionByName(tags.withColumnRenamed("hashtag", "name"), allowMissingColumns=True)
+            .select("chart", "day", "name", "n", "n_pos", "n_neg", "n_neu", "avg_prob_pos"))
+
+
 # ----------------------------------------------------------------------------- SQL
 # Corpus preparation stated in plain SQL over ``labeled_posts``.
 
+_LATEST_SCORES = """
+WITH latest AS (
+  SELECT id, arg_max(struct_pack(at := created_at, p := prob_pos), scored_at) AS l FROM post_scores GROUP BY id),
+scores AS (
+  SELECT id, CAST(l.at AT TIME ZONE 'UTC' AS DATE) AS day, CASE WHEN NOT isnan(l.p) THEN l.p END AS prob,
+         CASE WHEN l.p IS NULL OR isnan(l.p) THEN 'neutral' WHEN l.p >= 0.55 THEN 'positive'
+              WHEN l.p <= 0.45 THEN 'negative' ELSE 'neutral' END AS label
+  FROM latest)
+"""
+
+_LABEL_COUNTS = """count(*) AS n_posts, count(*) FILTER (WHERE label = 'positive') AS n_pos,
+  count(*) FILTER (WHERE label = 'negative') AS n_neg, count(*) FILTER (WHERE label = 'neutral') AS n_neu,
+  avg(prob) AS avg_prob_pos"""
+
+SENTIMENT_BY_HASHTAG_SQL = _LATEST_SCORES + f"""
+SELECT hashtag, {_LABEL_COUNTS}
+FROM (SELECT DISTINCT id, lower(tag) AS hashtag
+      FROM (SELECT id, unnest(hashtags) AS tag FROM posts_archive) WHERE tag <> '')
+JOIN scores USING (id) GROUP BY hashtag
+"""
+
+CHART_EXPORT_SQL = _LATEST_SCORES + f"""
+SELECT 'sentiment_dist' AS chart, CAST(NULL AS DATE) AS day, label AS name, count(*) AS n, NULL AS n_pos,
+       NULL AS n_neg, NULL AS n_neu, NULL AS avg_prob_pos FROM scores GROUP BY label
+UNION ALL
+SELECT 'sentiment_daily', day, NULL, n_posts, n_pos, n_neg, n_neu, avg_prob_pos
+FROM (SELECT day, {_LABEL_COUNTS} FROM scores GROUP BY day)
+UNION ALL
+SELECT 'top_hashtags', NULL, hashtag, n, NULL, NULL, NULL, NULL
+FROM (SELECT lower(tag) AS hashtag, count(*) AS n FROM (SELECT unnest(hashtags) AS tag FROM posts_archive)
+      WHERE tag <> '' GROUP BY 1 ORDER BY n DESC, hashtag LIMIT 30)
+"""
+
 BINARIZE_LABELS_SQL = """
 SELECT CASE WHEN target = 4 THEN 1.0 ELSE 0.0 END AS label, text
 FROM labeled_posts WHERE target IN (0, 4) AND text IS NOT NULL

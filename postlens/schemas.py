@@ -96,6 +96,16 @@ SCORED_POST = T.StructType([
     T.StructField("label_str", T.StringType()),
 ])
 
+# Scores as the scoring runs store them: one row per post and run.
+POST_SCORE = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("username", T.StringType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("prob_pos", T.DoubleType()),
+    T.StructField("scored_at", T.TimestampType()),
+])
+
 # The exported daily sentiment report.
 SENTIMENT_DAILY = T.StructType([
     T.StructField("day", T.DateType()),
@@ -106,6 +116,10 @@ SENTIMENT_DAILY = T.StructType([
     T.StructField("avg_prob_pos", T.DoubleType()),
 ])
 
+# The exported sentiment distribution and top hashtags.
+LABEL_COUNT = T.StructType([T.StructField("label_str", T.StringType()), T.StructField("n", T.LongType())])
+HASHTAG_COUNT = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("n", T.LongType())])
+
 # The exported daily volume report.
 POSTS_PER_DAY = T.StructType([
     T.StructField("day", T.DateType()),

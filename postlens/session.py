@@ -72,16 +72,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, models and job tables.
 
     It is the folder named by ``spark.checkpoint.dir``. Only when that setting
-    is absent on a local master (a laptop or a test) a fresh folder is created and
-    set; on a cluster no local folder would do, so the setting is required there.
+    is absent on a local master (a laptop or a test) a fresh folder is created, the
+    same for the whole session; on a cluster no local folder would do, so the setting is required there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        base = tempfile.mkdtemp(prefix="postlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -8,24 +8,27 @@ operator downstream works on either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.schemas import TOPIC_ENTRY
+from postlens.sources.tables import any_path, path_exists
 
 
 def read_message_stream(spark: SparkSession, path: str | None = None,
                         kafka: dict[str, str] | None = None,
                         starting: str = "latest",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        positions: str | None = None) -> DataFrame:
     """Subscribe to the message topic as a stream.
 
-    With ``kafka`` (``kafka.bootstrap.servers`` and ``subscribe`` at least) the
-    Kafka source is used; ``starting`` is its ``startingOffsets`` for a query
-    without a checkpoint ('latest' or 'earliest'). A restarted query always
-    continues from its checkpoint. With ``path`` a folder of landed topic dumps
-    is followed instead; a file stream reads every file present at its first
-    run, so it starts at the earliest entry.
+    A query without a checkpoint starts at ``starting``: at 'latest' it reads
+    only entries appended from now on, at 'earliest' all of them. A restarted
+    query always continues from its checkpoint. With ``kafka``
+    (``kafka.bootstrap.servers`` and ``subscribe`` at least) a broker is read;
+    with ``path``, a folder of landed topic dumps is followed. Dumps have no
+    reader positions of their own, so 'latest' also needs ``positions``, a place
+    beside the query's checkpoint that remembers where it started.
     """
     if kafka:
         reader = spark.readStream.format("kafka").option("startingOffsets", starting)
@@ -37,7 +40,34 @@ def read_message_stream(spark: SparkSession, path: str | None = None,
     reader = spark.readStream.schema(TOPIC_ENTRY).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    entries = reader.load(path)
+    if starting == "earliest":
+        return entries
+    if positions is None:
+        raise ValueError("starting='latest' on landed dumps needs positions, where the start is remembered")
+    return entries.where(_appended_since(starting_positions(spark, path, positions)))
+
+
+def starting_positions(spark: SparkSession, path: str, positions: str) -> dict[int, int]:
+    """Per topic partition, the first offset after the entries landed at ``path`` when this was first called.
+
+    The answer is stored at ``positions``; later calls read it back. There is
+    one row per partition of the topic, as many as a broker would list.
+    """
+    if not path_exists(spark, f"{positions}/_SUCCESS"):
+        landed = spark.read.schema(TOPIC_ENTRY).parquet(path) if any_path(spark, path) else \
+            spark.createDataFrame([], TOPIC_ENTRY)
+        (landed.groupBy("partition").agg((F.max("offset") + 1).alias("next"))
+         .coalesce(1).write.mode("overwrite").parquet(positions))
+    return {row["partition"]: row["next"] for row in spark.read.schema("partition int, next long").parquet(positions).collect()}
+
+
+def _appended_since(following: dict[int, int]) -> Column:
+    """Entries from their partition's next offset on; all entries of a partition that did not exist yet."""
+    appended = ~F.col("partition").isin(list(following))
+    for partition, offset in following.items():
+        appended = appended | ((F.col("partition") == partition) & (F.col("offset") >= offset))
+    return appended
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -54,15 +84,23 @@ def write_messages(messages: DataFrame, kafka: dict[str, str] | None = None,
                    path: str | None = None, mode: str = "append") -> None:
     """Publish serialised messages (a ``value`` column), without a message key.
 
-    With ``kafka`` (``kafka.bootstrap.servers`` and ``topic``) rows go to the
-    broker; otherwise they are written as text lines under ``path``.
+    A column ``topic`` sends each row to its own topic, all in one write. With
+    ``kafka`` (``kafka.bootstrap.servers``, and ``topic`` unless the rows name
+    theirs) rows go to the broker; otherwise they are written as text lines
+    under ``path``, one folder per named topic.
     """
+    columns = ["topic"] if "topic" in messages.columns else []
     if kafka:
-        writer = messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka")
+        writer = messages.select(*columns, F.col("value").cast("binary").alias("value")).write.format("kafka")
         for key, value in kafka.items():
             writer = writer.option(key, value)
         writer.save()
         return
     if path is None:
         raise ValueError("give a Kafka configuration or an output path")
-    messages.select("value").write.mode(mode).text(path)
+    messages.select(*columns, "value").write.mode(mode).partitionBy(*columns).text(path)
+
+
+def read_topics(spark: SparkSession, path: str) -> DataFrame:
+    """``topic, value`` of the messages that ``write_messages`` sent to topics under ``path``."""
+    return spark.read.schema("value string, topic string").text(path).select("topic", "value")

@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Fields are quoted and quotes doubled, so that any text comes back as it was:
+# line breaks, quotes, backslashes and outer spaces.
+TEXT_AS_IS = {"header": "true", "dateFormat": "yyyy-MM-dd", "quote": '"', "escape": '"',
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def export_report_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a report as CSV with a header, replacing the folder's contents.
 
@@ -15,19 +21,9 @@ def export_report_csv(df: DataFrame, path: str, single_file: bool = False) -> No
     """
     if single_file:
         df = df.coalesce(1)
-    (df.write.mode("overwrite")
-       .option("header", "true")
-       .option("dateFormat", "yyyy-MM-dd")
-       .option("nullValue", "")
-       .option("emptyValue", "")
-       .csv(path))
+    df.write.mode("overwrite").options(**TEXT_AS_IS, nullValue="", emptyValue="").csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load an exported report with a declared schema; empty fields are null."""
-    return (spark.read
-            .schema(schema)
-            .option("header", "true")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    return spark.read.schema(schema).options(**TEXT_AS_IS, multiLine="true", mode="FAILFAST").csv(path)

@@ -27,6 +27,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches ``pattern``, a path that may hold wildcards."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place))
+
+
+def finished_folders(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n, ascending, whose folder ``path/column=n`` was written to the end."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(mark.getPath().getParent().getName().split("=")[1]) for mark in found)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table; with ``schema`` the columns are declared, never inferred."""

@@ -11,8 +11,8 @@
 Each job writes through ``foreachBatch`` into tables partitioned by batch id
 (see ``sinks``), so the checkpoint plus the sink give exactly-once tables: a
 restarted query continues from its checkpoint, and a replayed batch replaces
-its own output. The window jobs run in update mode and keep a changelog; the
-current value of every window is ``latest_per_key`` over it. Without a
+its own output. The window jobs run in update mode and keep a changelog and,
+where asked to, a table of the latest row per window, which readers use. Without a
 watermark (the default) late entries still update old windows and the state
 store keeps every window; a watermark bounds state and drops later entries.
 """
@@ -33,7 +33,15 @@ from postlens.operators.sentiment import score_posts
 from postlens.operators.windows import window_lang_metrics, window_user_avg_length
 from postlens.schemas import FLAT_MESSAGE, POST, SCORED_POST
 from postlens.sources.messages import entry_text
-from postlens.streaming.sinks import latest_per_key, read_batches, write_batch
+from postlens.streaming.sinks import (
+    compact_batches,
+    latest_per_key,
+    merge_latest,
+    read_batches,
+    read_compacted,
+    read_latest,
+    write_batch,
+)
 
 QUARANTINE = T.StructType([
     T.StructField("partition", T.IntegerType()),
@@ -139,6 +147,16 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     return read_batches(spark, archive_path, POST)
 
 
+def compact_archive(spark: SparkSession, archive_path: str, compact_path: str) -> int | None:
+    """Fold the archive's newer micro-batches into well-sized files; run it daily, say, beside the stream."""
+    return compact_batches(spark, archive_path, compact_path, POST)
+
+
+def read_compacted_archive(spark: SparkSession, archive_path: str, compact_path: str) -> DataFrame:
+    """The whole archive, opening only those micro-batches that are not folded yet."""
+    return read_compacted(spark, archive_path, compact_path, POST)
+
+
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return read_batches(spark, quarantine_path, QUARANTINE)
 
@@ -150,25 +168,53 @@ def topic_posts(entries: DataFrame) -> DataFrame:
     return I.to_posts(I.decode_messages(entries, keep=()))
 
 
-def _start_changelog(metrics: DataFrame, changelog_path: str, checkpoint: str,
-                     trigger: Trigger, name: str | None) -> StreamingQuery:
-    return stream_to_table(metrics, changelog_path, checkpoint, "update", trigger, name)
+def write_window_batch(metrics: DataFrame, batch_id: int, keys: list[str], changelog_path: str,
+                       latest_path: str | None) -> None:
+    """Sink of a window stream for one micro-batch of updated windows.
+
+    The changelog gets them under their batch id, and the table at
+    ``latest_path`` its new latest rows, by day of the window.
+    """
+    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(metrics, changelog_path, batch_id)
+        if latest_path:
+            merge_latest(metrics, latest_path, keys, F.date_format("window_start", "yyyy-MM-dd"), batch_id)
+    finally:
+        metrics.unpersist()
+
+
+def _start_windows(metrics: DataFrame, key: str, changelog_path: str, latest_path: str | None, checkpoint: str,
+                   trigger: Trigger, name: str | None) -> StreamingQuery:
+    keys = ["window_start", key]
+    writer = (metrics.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: write_window_batch(df, bid, keys, changelog_path, latest_path)))
+    if name:
+        writer = writer.queryName(name)
+    return trigger.apply(writer).start()
 
 
 def start_lang_windows(entries: DataFrame, changelog_path: str, checkpoint: str,
                        duration: str = "1 minute", watermark: str | None = None,
-                       trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
-    """Per window and language: entry count and mean text length, as a changelog."""
+                       trigger: Trigger = Trigger(), name: str | None = None,
+                       latest_path: str | None = None) -> StreamingQuery:
+    """Per window and language: entry count and mean text length.
+
+    Every update goes to the changelog; with ``latest_path``, ``read_latest``
+    gives the latest row of each window and language from there.
+    """
     metrics = window_lang_metrics(topic_posts(entries), duration, watermark)
-    return _start_changelog(metrics, changelog_path, checkpoint, trigger, name)
+    return _start_windows(metrics, "lang", changelog_path, latest_path, checkpoint, trigger, name)
 
 
 def start_user_windows(entries: DataFrame, changelog_path: str, checkpoint: str,
                        duration: str = "1 minute", watermark: str | None = None,
-                       trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
-    """Per window and username: mean text length, as a changelog."""
+                       trigger: Trigger = Trigger(), name: str | None = None,
+                       latest_path: str | None = None) -> StreamingQuery:
+    """Per window and username: mean text length, kept like those of ``start_lang_windows``."""
     metrics = window_user_avg_length(topic_posts(entries), duration, watermark)
-    return _start_changelog(metrics, changelog_path, checkpoint, trigger, name)
+    return _start_windows(metrics, "username", changelog_path, latest_path, checkpoint, trigger, name)
 
 
 def read_changelog(spark: SparkSession, changelog_path: str, schema: T.StructType) -> DataFrame:
@@ -201,6 +247,10 @@ class TopicJobPaths:
     def archive(self) -> str:
         return f"{self.root}/tables/posts_archive"
 
+    @property
+    def archive_compacted(self) -> str:
+        return f"{self.root}/tables/posts_archive_compacted"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/tables/topic_quarantine"
@@ -213,6 +263,18 @@ class TopicJobPaths:
     def user_changelog(self) -> str:
         return f"{self.root}/tables/user_window_changelog"
 
+    @property
+    def lang_latest(self) -> str:
+        return f"{self.root}/tables/lang_window_latest"
+
+    @property
+    def user_latest(self) -> str:
+        return f"{self.root}/tables/user_window_latest"
+
+    @property
+    def scores(self) -> str:
+        return f"{self.root}/tables/posts_sentiment"
+
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 
@@ -231,9 +293,9 @@ def run_streams(source, paths: TopicJobPaths, duration: str = "1 minute",
     queries = [
         start_archive(source(), paths.archive, paths.quarantine, paths.checkpoint("archive"), trigger),
         start_lang_windows(source(), paths.lang_changelog, paths.checkpoint("lang_windows"),
-                           duration, watermark, trigger),
+                           duration, watermark, trigger, latest_path=paths.lang_latest),
         start_user_windows(source(), paths.user_changelog, paths.checkpoint("user_windows"),
-                           duration, watermark, trigger),
+                           duration, watermark, trigger, latest_path=paths.user_latest),
     ]
     if await_any:
         queries[0].sparkSession.streams.awaitAnyTermination()
@@ -263,14 +325,13 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
 
 def write_ingest_batch(statuses: DataFrame, batch_id: int, topic_path: str, errors_path: str,
                        keywords=I.DEFAULT_KEYWORDS, langs=I.DEFAULT_LANGS) -> None:
-    """Sink of the feed ingestion stream for one micro-batch of raw statuses."""
-    cached = statuses.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted, rejected = I.feed_ingest(cached, keywords, langs)
-        write_batch(I.serialize_messages(accepted), topic_path, batch_id)
-        write_batch(rejected, errors_path, batch_id)
-    finally:
-        cached.unpersist()
+    """Sink of the feed ingestion stream for one micro-batch of raw statuses.
+
+    Each output scans the batch for itself, which costs less than storing all raw statuses.
+    """
+    accepted, rejected = I.feed_ingest(statuses, keywords, langs)
+    write_batch(I.serialize_messages(accepted), topic_path, batch_id)
+    write_batch(rejected, errors_path, batch_id)
 
 
 def start_feed_ingest(statuses: DataFrame, topic_path: str, errors_path: str, checkpoint: str,

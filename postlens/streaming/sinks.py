@@ -7,13 +7,18 @@ replaces exactly its own earlier output, also when it has no rows any more: the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.sources.tables import path_exists
+from postlens.sources.tables import finished_folders, path_exists
 
 BATCH_ID = "batch_id"
+# A compacted folder's name holds the last batch in it.
+UPTO = "upto"
+# A table of current rows: its parts, each part's two slots, and the batch that wrote a slot.
+PART, SLOT, VERSION = "part", "slot", "version"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -77,38 +82,115 @@ def latest_from_snapshot(spark: SparkSession, changelog_path: str, snapshot_path
 
 def compact_batches(spark: SparkSession, batch_path: str, compact_path: str, schema: T.StructType,
                     partition_by: list[str] | None = None) -> int | None:
-    """Rewrite every batch written so far into one compacted table.
+    """Fold the batches that no earlier compaction has folded into well-sized files.
 
     A stream writes one folder per micro-batch; after months of one-minute
-    batches, listing them dominates every read. The compacted copy holds all
-    batches up to the latest one (keeping ``batch_id`` as a column), written
-    in a new folder, optionally partitioned (e.g. by day); ``read_compacted``
-    then reads it plus only the newer batch folders. The batch folders are left
-    in place for the owner's retention policy. Returns the last batch id
-    covered, or None when nothing was written yet.
+    batches, opening them all dominates every read. Each compaction writes one
+    folder, named for the last batch it holds, and leaves earlier ones alone, so
+    its cost follows the new batches only. ``read_compacted`` then reads these
+    folders and opens only newer batches. A compaction that stopped midway left
+    an unfinished folder, which readers and later compactions pass over. The
+    folded batch folders stay in place for the owner's retention policy and may
+    be removed. Returns the last batch folded so far, or None when there is none.
     """
-    batches = read_batches(spark, batch_path, schema, with_batch_id=True)
-    upto = batches.agg(F.max(BATCH_ID)).first()[0]
-    if upto is None:
-        return None
-    writer = (batches.where(F.col(BATCH_ID) <= upto).write.mode("overwrite")
-              .option("partitionOverwriteMode", "static"))
+    folded = finished_folders(spark, compact_path, UPTO)
+    newer = _finished_after(spark, batch_path, folded[-1] if folded else -1)
+    if not newer:
+        return folded[-1] if folded else None
+    writer = (_read_folders(spark, batch_path, BATCH_ID, newer, schema)
+              .hint("rebalance", *(partition_by or [])).write.mode("overwrite"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(compact_path)
-    return upto
+    writer.option("partitionOverwriteMode", "static").parquet(f"{compact_path}/{UPTO}={newer[-1]}")
+    return newer[-1]
 
 
 def read_compacted(spark: SparkSession, batch_path: str, compact_path: str,
                    schema: T.StructType, with_batch_id: bool = False) -> DataFrame:
-    """All rows: the compacted table plus the batches written after it."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-    compacted, upto = spark.createDataFrame([], full), None
-    if path_exists(spark, compact_path):
-        compacted = spark.read.parquet(compact_path).select(*full.fieldNames())
-        upto = compacted.agg(F.max(BATCH_ID)).first()[0]
-    newer = read_batches(spark, batch_path, schema, with_batch_id=True)
-    if upto is not None:
-        newer = newer.where(F.col(BATCH_ID) > upto)
-    rows = compacted.unionByName(newer)
+    """All rows: the compacted folders plus the finished batches written after them."""
+    folded = finished_folders(spark, compact_path, UPTO)
+    newer = _finished_after(spark, batch_path, folded[-1] if folded else -1)
+    rows = (_read_folders(spark, compact_path, UPTO, folded, schema)
+            .unionByName(_read_folders(spark, batch_path, BATCH_ID, newer, schema)))
     return rows if with_batch_id else rows.drop(BATCH_ID)
+
+
+def _finished_after(spark: SparkSession, batch_path: str, last: int) -> list[int]:
+    """Finished batches after ``last``. Batch ids have no gaps, so older folders are never listed."""
+    found = []
+    while path_exists(spark, f"{batch_path}/{BATCH_ID}={last + 1}/_SUCCESS"):
+        last += 1
+        found.append(last)
+    return found
+
+
+def _read_folders(spark: SparkSession, path: str, column: str, numbers: list[int], schema: T.StructType) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    if not numbers:
+        return spark.createDataFrame([], full)
+    folders = [f"{path}/{column}={number}" for number in numbers]
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.fieldNames())
+
+
+# --------------------------------------------------------------------------- current rows
+
+def merge_latest(updates: DataFrame, path: str, keys: list[str], part: Column, batch_id: int) -> None:
+    """Bring a table of one current row per key up to date with a micro-batch.
+
+    ``updates`` has the new current row of each key that the batch changed. The
+    table is split by ``part`` (text that depends on the keys only, such as a
+    window's day), and only the parts that ``updates`` touches are read and
+    rewritten. A part has two slots that take turns: the merge reads the newer
+    one and replaces the older one. So a merge that stopped midway has damaged
+    nothing that its repetition needs, and a batch delivered again leaves the
+    table as it was. Null keys are keys like any other.
+    """
+    spark = updates.sparkSession
+    columns = updates.columns
+    updates = updates.withColumn(PART, part).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One row per touched part, as in ``_slots``: names, not data.
+        touched = [row[0] for row in updates.select(PART).distinct().collect()]
+        stored = _read_slots(spark, path, updates.drop(PART).schema).where(F.col(PART).isin(touched))
+        slots = _slots(stored)
+        done = [name for name, versions in slots.items() if max(versions.values()) > batch_id]
+        base = {name: max((slot for slot in versions if versions[slot] < batch_id), key=versions.get, default=1)
+                for name, versions in slots.items() if name not in done}
+        both = (stored.where(_in_slots(base)).where(F.col(VERSION) < batch_id).withColumn(BATCH_ID, F.lit(0))
+                .select(*columns, PART, BATCH_ID)
+                .unionByName(updates.where(~F.col(PART).isin(done)).withColumn(BATCH_ID, F.lit(1))))
+        (latest_per_key(both, [*keys, PART])
+         .withColumn(SLOT, F.when(F.col(PART).isin([name for name, slot in base.items() if slot == 0]), 1).otherwise(0))
+         .withColumn(VERSION, F.lit(batch_id).cast("long"))
+         .hint("rebalance", PART)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART, SLOT).parquet(path))
+    finally:
+        updates.unpersist()
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current row of every key, as kept by ``merge_latest`` (empty when it never ran)."""
+    stored = _read_slots(spark, path, schema)
+    newest = {name: max(versions, key=versions.get) for name, versions in _slots(stored).items()}
+    return stored.where(_in_slots(newest)).select(*schema.fieldNames())
+
+
+def _read_slots(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType()),
+                         T.StructField(PART, T.StringType()), T.StructField(SLOT, T.IntegerType())])
+    return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
+
+
+def _slots(stored: DataFrame) -> dict[str, dict[int, int]]:
+    """Per part: which batch wrote each slot."""
+    found: dict[str, dict[int, int]] = {}
+    for row in stored.groupBy(PART, SLOT).agg(F.max(VERSION).alias(VERSION)).collect():
+        found.setdefault(row[PART], {})[row[SLOT]] = row[VERSION]
+    return found
+
+
+def _in_slots(chosen: dict[str, int]) -> Column:
+    """Whether a stored row lies in its part's chosen slot; on folder names alone, so other files stay closed."""
+    in_slot = [F.col(PART).isin([name for name in chosen if chosen[name] == slot]) & (F.col(SLOT) == slot)
+               for slot in (0, 1)]
+    return in_slot[0] | in_slot[1]

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("statuses", "feed_messages", "posts_archive", "labeled_posts")
+TABLES = ("statuses", "feed_messages", "posts_archive", "labeled_posts", "post_scores")
 
 
 def data_root() -> str:
@@ -24,7 +24,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="postlens-tests-")
     session = (SparkSession.builder.master("local[*]")
                .appName("postlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -34,9 +33,6 @@ def spark():
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
@@ -94,9 +90,18 @@ def as_multiset(rows) -> Counter:
 
 def assert_same_rows(df, sql: str, data_dir: str) -> None:
     """The DataFrame and the SQL give the same multiset of rows."""
-    got = as_multiset(df.collect())
-    want = as_multiset(duck_rows(sql, data_dir))
+    assert_equal_rows(df.collect(), duck_rows(sql, data_dir))
+
+
+def assert_equal_rows(got, want) -> None:
+    """The same multiset of rows; numbers may differ by the rounding of their sums."""
+    got, want = as_multiset(got), as_multiset(want)
     assert sum(got.values()) == sum(want.values()), (sum(got.values()), sum(want.values()))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])
+    missing, extra = (sorted((a - b).elements(), key=_without_fractions) for a, b in ((want, got), (got, want)))
+    for one, other in zip(missing, extra):
+        assert _without_fractions(one) == _without_fractions(other), (missing[:5], extra[:5])
+        assert all(math.isclose(a, b, rel_tol=0, abs_tol=1.01e-6) for a, b in zip(one, other) if isinstance(a, float)), (one, other)
+
+
+def _without_fractions(row: tuple) -> str:
+    return repr([type(value) if isinstance(value, float) else value for value in row])

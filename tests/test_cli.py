@@ -23,7 +23,7 @@ def test_reports_train_and_score(spark, sf0001, tmp_dir, capsys):
     assert daily.columns == ["day", "n_posts", "n_pos", "n_neg", "n_neu", "avg_prob_pos"]
     cli.main(["charts", "--scored", f"{tmp_dir}/scored", "--posts", f"{sf0001}/posts_archive.parquet",
               "--out", f"{tmp_dir}/charts"])
-    dist = spark.read.option("header", "true").csv(f"{tmp_dir}/charts/sentiment_distribution")
+    dist = spark.read.option("header", "true").csv(f"{tmp_dir}/charts/sentiment_dist")
     assert sum(int(r.n) for r in dist.collect()) == scored.count()
     import os
     parts = [f for f in os.listdir(f"{tmp_dir}/charts/top_hashtags") if f.endswith(".csv")]
@@ -52,7 +52,7 @@ def test_streams_once_over_landed_dumps(spark, sf0001, tmp_dir):
     from postlens.sources.tables import stream_path
     from postlens.streaming import jobs as J
     cli.main(["train", "--corpus", f"{sf0001}/labeled_posts.parquet", "--model", f"{tmp_dir}/model"])
-    cli.main(["streams", "--root", f"{tmp_dir}/streams", "--once", "--score-model", f"{tmp_dir}/model",
+    cli.main(["streams", "--root", f"{tmp_dir}/streams", "--once", "--score-model", f"{tmp_dir}/model", "--starting", "earliest",
               "--topic-path", stream_path(sf0001, "feed_messages")])
     paths = J.TopicJobPaths(f"{tmp_dir}/streams")
     assert_same_rows(J.read_archive(spark, paths.archive), ARCHIVED_MESSAGES_SQL, sf0001)

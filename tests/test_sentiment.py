@@ -11,7 +11,7 @@ from pyspark.ml.feature import StopWordsRemover
 
 from postlens.operators import sentiment as S
 from postlens.plans import sentiment as P
-from tests.conftest import assert_same_rows
+from tests.conftest import as_multiset, assert_same_rows
 
 NON_SPACE = r"[^ \t\n\x0b\x0c\r]"
 
@@ -226,3 +226,31 @@ def test_pipeline_cleaning_equals_column_cleaning(spark, odd):
     column = S.clean_text(corpus).select("text", "clean").collect()
     assert Counter(map(tuple, staged)) == Counter(map(tuple, column))
     assert all(r.clean == py_clean(r.text) for r in column)
+
+
+@pytest.mark.parametrize("job,sql", [("sentiment_by_hashtag", "SENTIMENT_BY_HASHTAG_SQL"), ("chart_export_job", "CHART_EXPORT_SQL")])
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_reports_on_stored_scores_match_sql(spark, request, tables, job, sql):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(getattr(P, job)(spark, folder), getattr(P, sql), folder)
+
+
+def test_only_new_posts_are_scored(spark, sf0001, tmp_dir):
+    from postlens.schemas import POST_SCORE
+    from postlens.sources.tables import read_posts, read_table
+    from postlens.streaming.sinks import write_batch
+    model, posts, path = P.trained_model(spark, sf0001), read_posts(spark, sf0001), f"{tmp_dir}/scores"
+    stored = read_table(spark, sf0001, "post_scores", POST_SCORE)
+    write_batch(stored, path, 0)
+    scored_ids = {r.id for r in stored.collect()}
+    want = [r for r in S.score_posts(model, posts).collect() if r.id not in scored_ids]
+    new = P.append_new_scores(spark, model, posts, path, run=1)
+    assert want and as_multiset(new.collect()) == as_multiset(want)
+    # The same run again replaces its own scores; a later run finds only posts without an id.
+    again = P.append_new_scores(spark, model, posts, path, run=1)
+    assert as_multiset(again.collect()) == as_multiset(want)
+    later = P.append_new_scores(spark, model, posts, path, run=2)
+    assert as_multiset(later.collect()) == as_multiset(r for r in want if r.id is None)
+    kept = P.stored_scores(spark, path)
+    assert as_multiset(kept.join(stored.select("scored_at").distinct(), "scored_at").select(*stored.columns).collect()) == \
+        as_multiset(stored.collect())

@@ -124,3 +124,15 @@ def test_keyed_sample_matches_sql(spark):
         WHERE CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT)
               / 4294967296.0 < 0.1""").fetchall())
     assert got == want
+
+
+def test_report_csv_keeps_any_text(spark, tmp_dir):
+    from postlens.schemas import HASHTAG_COUNT
+    from postlens.sources.report_files import export_report_csv, read_report_csv
+    # Made-up tags for the test.
+    tags = [" outer ", "two\nlines", "cr\r\nlf", 'say "hi"', "a,b", "back\\slash", "\\", '"', "'", "\t", "#x", "été 😀"]
+    rows = spark.createDataFrame([(tag, i) for i, tag in enumerate(tags)], HASHTAG_COUNT)
+    export_report_csv(rows, f"{tmp_dir}/tags", single_file=True)
+    export_report_csv(rows, f"{tmp_dir}/tags")
+    assert sorted((r.n, r.hashtag) for r in read_report_csv(spark, f"{tmp_dir}/tags", HASHTAG_COUNT).collect()) == \
+        list(enumerate(tags))

@@ -73,7 +73,7 @@ def test_archive_over_batches_restart_and_replay(spark, sf001, tmp_dir):
     paths = J.TopicJobPaths(f"{tmp_dir}/run")
 
     def run():
-        source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+        source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
         drain(J.start_archive(source, paths.archive, paths.quarantine, paths.checkpoint("archive"),
                               J.Trigger(available_now=True)))
 
@@ -102,7 +102,7 @@ def test_window_streams_over_many_batches_equal_batch(spark, sf001, tmp_dir):
     landing = f"{tmp_dir}/landing"
     land(f"{sf001}/feed_messages.parquet", landing, 4, sort_by="timestamp")
     paths = J.TopicJobPaths(f"{tmp_dir}/run")
-    queries = J.run_streams(lambda: read_message_stream(spark, path=landing, max_files_per_trigger=1),
+    queries = J.run_streams(lambda: read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1),
                           paths, trigger=J.Trigger(available_now=True))
     for q in queries:
         drain(q)
@@ -110,6 +110,8 @@ def test_window_streams_over_many_batches_equal_batch(spark, sf001, tmp_dir):
     assert changelog.select("batch_id").distinct().count() == 4
     assert_same_rows(J.latest_lang_windows(spark, paths.lang_changelog), PI.MESSAGE_LANG_WINDOW_SQL, sf001)
     assert_same_rows(J.latest_user_windows(spark, paths.user_changelog), PI.MESSAGE_USER_WINDOW_SQL, sf001)
+    assert_same_rows(J.read_latest(spark, paths.lang_latest, J.LANG_WINDOW), PI.MESSAGE_LANG_WINDOW_SQL, sf001)
+    assert_same_rows(J.read_latest(spark, paths.user_latest, J.USER_WINDOW), PI.MESSAGE_USER_WINDOW_SQL, sf001)
     assert_same_rows(J.read_archive(spark, paths.archive), PI.ARCHIVED_MESSAGES_SQL, sf001)
 
 
@@ -140,7 +142,7 @@ def test_late_entries_with_and_without_watermark(spark, tmp_dir, watermark, fina
             ("topic", pa.string()), ("value", pa.binary())])), path)
         os.utime(path, (time.time() + b, time.time() + b))
     changelog = f"{tmp_dir}/changelog"
-    source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+    source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
     drain(J.start_lang_windows(source, changelog, f"{tmp_dir}/chk", watermark=watermark,
                                trigger=J.Trigger(available_now=True)))
     latest = {r.window_start.strftime("%H:%M"): r.posts_count
@@ -175,7 +177,7 @@ def test_snapshot_then_newer_batches_give_the_latest_view(spark, sf001, tmp_dir)
     changelog, snapshot, chk = f"{tmp_dir}/changelog", f"{tmp_dir}/snapshot", f"{tmp_dir}/chk"
 
     def run():
-        source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+        source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
         drain(J.start_lang_windows(source, changelog, chk, trigger=J.Trigger(available_now=True)))
 
     run()
@@ -199,7 +201,7 @@ def test_compacted_archive_plus_newer_batches(spark, sf001, tmp_dir):
     paths = J.TopicJobPaths(f"{tmp_dir}/run")
 
     def run():
-        source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+        source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
         drain(J.start_archive(source, paths.archive, paths.quarantine, paths.checkpoint("archive"),
                               J.Trigger(available_now=True)))
 
@@ -244,7 +246,7 @@ def test_payload_copy_resumes_from_checkpoint(spark, sf001, tmp_dir):
     os.replace(files[1], f"{staged}/last.parquet")
 
     def run():
-        source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+        source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
         drain(J.start_payload_copy(source, f"{tmp_dir}/payloads", f"{tmp_dir}/chk",
                                    J.Trigger(available_now=True)))
 
@@ -261,9 +263,125 @@ def test_stream_scoring_equals_batch_scoring(spark, sf001, tmp_dir):
     model = PSent.trained_model(spark, sf001)
     landing = f"{tmp_dir}/landing"
     land(f"{sf001}/feed_messages.parquet", landing, 2, sort_by="timestamp")
-    source = read_message_stream(spark, path=landing, max_files_per_trigger=1)
+    source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
     drain(J.start_scoring(source, model, f"{tmp_dir}/scored", f"{tmp_dir}/chk",
                           J.Trigger(available_now=True)))
     streamed = J.read_scored(spark, f"{tmp_dir}/scored")
     batch = S.score_posts(model, PS.stream_archive(spark, sf001))
     assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
+
+
+def stage(files: list[str], folder: str) -> None:
+    """Take ``files`` away until ``unstage`` lands them."""
+    os.makedirs(folder, exist_ok=True)
+    for path in files:
+        os.replace(path, f"{folder}/{os.path.basename(path)}")
+
+
+def unstage(files: list[str], folder: str) -> None:
+    for path in files:
+        os.replace(f"{folder}/{os.path.basename(path)}", path)
+        os.utime(path, None)
+
+
+def test_latest_windows_after_late_data_restart_and_replay(spark, sf001, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    # Not sorted by time: every file has entries for windows of the others.
+    files = land(f"{sf001}/feed_messages.parquet", landing, 4, sort_by="offset")
+    stage(files[2:], f"{tmp_dir}/staged")
+    changelog, latest = f"{tmp_dir}/changelog", f"{tmp_dir}/latest"
+
+    def run():
+        source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
+        drain(J.start_user_windows(source, changelog, f"{tmp_dir}/chk", trigger=J.Trigger(available_now=True),
+                                   latest_path=latest))
+
+    run()
+    unstage(files[2:], f"{tmp_dir}/staged")
+    run()
+    updates = J.read_changelog(spark, changelog, J.USER_WINDOW)
+    assert updates.select("batch_id").distinct().count() == 4
+    assert_same_rows(J.read_latest(spark, latest, J.USER_WINDOW), PI.MESSAGE_USER_WINDOW_SQL, sf001)
+    for batch in (3, 3, 1, 0):
+        J.write_window_batch(updates.where(f"batch_id = {batch}").drop("batch_id"), batch,
+                             ["window_start", "username"], f"{tmp_dir}/replayed", latest)
+        assert_same_rows(J.read_latest(spark, latest, J.USER_WINDOW), PI.MESSAGE_USER_WINDOW_SQL, sf001)
+
+
+def test_merge_touches_only_parts_of_the_batch(spark, tmp_dir):
+    from pyspark.sql import functions as F
+    from postlens.streaming.sinks import merge_latest, read_latest
+    schema = spark.createDataFrame([], "day string, who string, n int").schema
+
+    def merge(rows, batch):
+        merge_latest(spark.createDataFrame(rows, schema), f"{tmp_dir}/t", ["day", "who"], F.col("day"), batch)
+
+    merge([("a", "x", 1), ("a", None, 1), ("b", "x", 1)], 0)
+    before = {p: os.stat(p).st_mtime_ns for p in _files(f"{tmp_dir}/t/part=b")}
+    merge([("a", None, 2)], 1)
+    merge([("a", "y", 3), ("c", "x", 3)], 2)
+    merge([], 3)
+    assert before and before == {p: os.stat(p).st_mtime_ns for p in _files(f"{tmp_dir}/t/part=b")}
+    assert sorted(map(tuple, read_latest(spark, f"{tmp_dir}/t", schema).collect()), key=repr) == \
+        [("a", "x", 1), ("a", "y", 3), ("a", None, 2), ("b", "x", 1), ("c", "x", 3)]
+
+
+def _files(folder):
+    return [f"{at}/{name}" for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_archive_from_the_latest_entry_on(spark, sf001, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    files = land(f"{sf001}/feed_messages.parquet", landing, 4, sort_by="offset")
+    stage(files[1:], f"{tmp_dir}/staged")
+    paths = J.TopicJobPaths(f"{tmp_dir}/run")
+
+    def run():
+        source = read_message_stream(spark, path=landing, starting="latest", positions=paths.checkpoint("start"))
+        drain(J.start_archive(source, paths.archive, paths.quarantine, paths.checkpoint("archive"),
+                              J.Trigger(available_now=True)))
+
+    run()
+    assert J.read_archive(spark, paths.archive).count() == 0
+    for path in files[1:]:  # the second and third of these land while the query is stopped
+        unstage([path], f"{tmp_dir}/staged")
+        run()
+    appended = f"(SELECT * FROM read_parquet({files[1:]!r}))"
+    assert_same_rows(J.read_archive(spark, paths.archive),
+                     PI.ARCHIVED_MESSAGES_SQL.replace("FROM feed_messages", f"FROM {appended}"), sf001)
+    with pytest.raises(ValueError, match="positions"):
+        read_message_stream(spark, path=landing)
+
+
+def test_latest_start_on_a_topic_without_entries(spark, sf0001, tmp_dir):
+    os.makedirs(f"{tmp_dir}/landing")
+    source = read_message_stream(spark, path=f"{tmp_dir}/landing/*.parquet", positions=f"{tmp_dir}/start")
+    land(f"{sf0001}/feed_messages.parquet", f"{tmp_dir}/landing", 1)
+    drain(J.start_archive(source, f"{tmp_dir}/archive", f"{tmp_dir}/bad", f"{tmp_dir}/chk", J.Trigger(available_now=True)))
+    assert_same_rows(J.read_archive(spark, f"{tmp_dir}/archive"), PI.ARCHIVED_MESSAGES_SQL, sf0001)
+
+
+def test_compactions_fold_only_newer_batches(spark, sf001, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    files = land(f"{sf001}/feed_messages.parquet", landing, 4, sort_by="timestamp")
+    stage(files[1:], f"{tmp_dir}/staged")
+    paths = J.TopicJobPaths(f"{tmp_dir}/run")
+    folded = []
+    for number in range(4):
+        if number:
+            unstage([files[number]], f"{tmp_dir}/staged")
+        source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
+        drain(J.start_archive(source, paths.archive, paths.quarantine, paths.checkpoint("archive"),
+                              J.Trigger(available_now=True)))
+        if number in (1, 2):
+            before = J.read_compacted_archive(spark, paths.archive, paths.archive_compacted).collect()
+            assert J.compact_archive(spark, paths.archive, paths.archive_compacted) == number
+            folded.append(set(_files(paths.archive_compacted)))
+            assert as_multiset(before) == as_multiset(
+                J.read_compacted_archive(spark, paths.archive, paths.archive_compacted).collect())
+    assert folded[0] < folded[1]
+    J.write_archive_batch(spark.read.parquet(files[0]), 0, paths.archive, paths.quarantine)
+    whole = J.read_compacted_archive(spark, paths.archive, paths.archive_compacted)
+    assert_same_rows(whole, PI.ARCHIVED_MESSAGES_SQL, sf001)
+    opened = "".join(whole.inputFiles())
+    assert "batch_id=3" in opened and "batch_id=2" not in opened
