@@ -46,7 +46,8 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = 150,
     """Word weights and ascending thresholds by full gradient steps (Adam); rare grades weigh as much as common ones."""
     count = len(GRADES)
     rows = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    words, columns = np.unique(np.concatenate(features), return_inverse=True)
+    # A text without words has an empty list, which pandas gives as floats.
+    words, columns = np.unique(np.concatenate(features).astype(np.int64), return_inverse=True)
     share = len(grades) / np.maximum(np.bincount(grades, minlength=count), 1)
     importance = share[grades] / share[grades].sum()
     # The parameters: a weight for each word, the first threshold, and the logs of the gaps to the next ones.
