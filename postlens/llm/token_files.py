@@ -12,7 +12,9 @@ its blocks at once.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -35,8 +37,8 @@ WIDTHS = 60 // COUNTS
 BLOCK = 512
 # About so many ids are packed, or read back, at once.
 IDS_AT_ONCE = 1 << 20
-# About so many characters go to the tokenizer at once.
-TEXT_AT_ONCE = 1 << 19
+# A file holds about so many bytes of text; a small collection still gives every core a file, but none under the lower size.
+FILE_TEXT, LEAST_FILE_TEXT = 64 << 20, 4 << 20
 MARK = 0x3830_4B4F_5442_3853
 
 
@@ -193,20 +195,63 @@ class TokenFile:
 
 # --------------------------------------------------------------------------- jobs
 
-def encode_texts(tokenizer: str, texts: list[str]) -> Iterator[np.ndarray]:
-    """Each text's ids; strings of special tokens in a text are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class PieceEncoder:
+    """Encodes texts, remembering the ids of recent pieces.
 
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
-    first = held = 0
-    for last, text in enumerate(texts, 1):
-        held += len(text)
-        if held >= TEXT_AT_ONCE or last == len(texts):
-            for encoding in model.encode_batch_fast(texts[first:last], add_special_tokens=False):
-                yield np.array(encoding.ids, np.uint64)
-            first, held = last, 0
+    A byte-level tokenizer that splits words off with the space before them
+    never joins what lies on either side of a space before a visible character.
+    Such a text is cut there, and each piece is encoded once and remembered.
+    Any other tokenizer gets whole texts. Strings of special tokens in a text are
+    ordinary text.
+    """
+
+    CUT = re.compile(r" (?=\S)")
+    # Characters of remembered pieces; these take some 200 to 300 MB.
+    REMEMBERED = 1 << 23
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(tokenizer)
+        self.model.encode_special_tokens = True
+        rules = json.loads(tokenizer)
+        splits = rules["pre_tokenizer"] or {}
+        self.cuts = (rules["normalizer"] is None and splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
+                     and not splits["add_prefix_space"] and all(token["special"] for token in rules["added_tokens"]))
+        # Bytes by id: a byte-level token has one character for each.
+        vocabulary = self.model.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        # Each piece's ids as the bytes of unsigned 32-bit numbers.
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def encode(self, text: str) -> np.ndarray:
+        if not self.cuts:
+            return self.ids_of(text)
+        first, *pieces = self.CUT.split(text)
+        try:
+            rest = b"".join(map(self.known.__getitem__, pieces))
+        except KeyError:
+            if self.held > self.REMEMBERED:
+                self.known, self.held = {}, 0
+            self.learn([piece for piece in dict.fromkeys(pieces) if piece not in self.known])
+            rest = b"".join(map(self.known.__getitem__, pieces))
+        return np.frombuffer(self.ids_of(first).tobytes() + rest, np.uint32)
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces in one go and find where each one's ids end."""
+        text = " " + " ".join(pieces)
+        ids = self.ids_of(text)
+        ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+        edges = [0, *(4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 4).tolist()]
+        data = ids.tobytes()
+        self.known.update(zip(pieces, (data[start:end] for start, end in zip(edges, edges[1:]))))
+        self.held += len(text)
+
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -225,19 +270,21 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         path = f"{folder}/{task.partitionId():06d}-{task.taskAttemptId()}.tokens"
-        writer, encode = None, None
+        writer, encoder = None, PieceEncoder(tokenizer.value)
         for batch in batches:
             if len(batch):
                 writer = writer or TokenWriter(path)
-                texts = batch.column(1).fill_null("").to_pylist()
-                for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(tokenizer.value, texts)):
-                    writer.add(doc_id, np.append(ids, np.uint64(end_id)))
+                for doc_id, text in zip(batch.column(0), batch.column(1)):
+                    writer.add(doc_id.as_py(), np.append(encoder.encode(text.as_py() or ""), np.uint64(end_id)))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"file": [path], "first_doc": [writer.documents[0]],
                                               "documents": [len(writer.documents)], "ids": [writer.ids]})
 
-    files = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    count = 1 + max(size // FILE_TEXT, min(cores - 1, size // LEAST_FILE_TEXT))
+    files = (docs.select("doc_id", "text").repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id", "text")
              .mapInArrow(write, "file string, first_doc long, documents long, ids long"))
     # The rows are stored, since computing them again would write again. There is one per file.
     files = Workspace(docs.sparkSession, "token-files").save(files)
