@@ -114,13 +114,17 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language; the rest go. Columns stay as they are.
+    """The documents whose text is in some language, each with its ``lang``; the rest go.
 
-    All documents labelled with a language train the model. Where there are none,
-    any text with a letter counts as being in some language.
+    All documents labelled with a language train the model, and those without
+    such a label get the predicted one. Other columns stay as they are. Where no
+    document is labelled, any text with a letter stays, and ``lang`` with it.
     """
     model = train_language_model(docs.where(F.col("lang") != UNKNOWN))
     if not model[0]:
         return docs.where(F.col("text").rlike(LETTER))
-    return (identify_languages(docs.select("text", F.struct("*").alias("doc")), model)
-            .where(F.col("lang_pred") != UNKNOWN).select("doc.*"))
+    # Passed through a generator, a prediction is made once for its two uses.
+    found = identify_languages(docs.select("text", F.struct("*").alias("doc")), model)
+    return (found.select("doc", F.explode(F.array("lang_pred")).alias("lang_pred")).where(F.col("lang_pred") != UNKNOWN)
+            .select(F.col("doc").withField("lang", F.coalesce(F.nullif("doc.lang", F.lit(UNKNOWN)), "lang_pred")).alias("doc"))
+            .select("doc.*"))

@@ -4,7 +4,8 @@ Every document has a fixed place on a line of hash values. Per source, sizes are
 summed by hash bucket; the budget ends in one bucket, and only that bucket is
 summed again by finer buckets, down to single documents. The mix then takes the
 documents below their source's threshold: a filter, with no sorting, and a
-larger budget only ever adds documents.
+larger budget only ever moves the threshold up. Whole documents seldom end just
+at the budget, so a few from above the threshold close the gap.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ MAX_REPEATS = 3
 # tell apart documents of sources with up to 2**48 of them.
 LEVEL_BITS = 12
 LEVELS = 4
+# Documents per source that may close the gap.
+FILLS = 4
 # Thresholds are broadcast up to this many sources, and joined by key beyond.
 BROADCAST_SOURCES = 100_000
 
@@ -64,7 +67,9 @@ def cyclic_weights(sizes: DataFrame) -> DataFrame:
 
 
 def mix_thresholds(sizes: DataFrame, targets: DataFrame, work: Workspace) -> DataFrame:
-    """Per source: ``repeats``, how often every document is taken, and ``cut``, below which once more.
+    """Per source: ``repeats``, how often every document is taken, and ``cut`` and ``extra``, the places taken once more.
+
+    Those are all places below ``cut`` and the few in ``extra``.
 
     ``sizes`` has ``source, place, size``; ``targets`` has ``source, source_size, target``.
     """
@@ -83,18 +88,37 @@ def mix_thresholds(sizes: DataFrame, targets: DataFrame, work: Workspace) -> Dat
                  .where("upto > left")
                  .groupBy("source").agg(F.min(F.struct("bucket", "size", "upto")).alias("edge")))
         edge = F.col("edge")
-        # The last level has single documents: the one on the edge is taken if
-        # that comes nearer to the target than leaving it.
-        take = F.lit(level == LEVELS) & (edge["upto"] - F.col("left") < F.col("left") - edge["upto"] + edge["size"])
         cuts = work.save(
             cuts.join(found.select(F.col("source").alias("of_source"), "edge"),
                       F.col("source").eqNullSafe(F.col("of_source")), "left")
-            .withColumn("cut", F.when(edge.isNotNull(), F.shiftleft(edge["bucket"] + take.cast("long"), shift))
+            .withColumn("cut", F.when(edge.isNotNull(), F.shiftleft(edge["bucket"], shift))
                         .otherwise(F.col("cut")))
             .withColumn("left", F.when(edge.isNotNull(), F.col("left") - edge["upto"] + edge["size"])
                         .otherwise(F.col("left")))
             .drop("of_source", "edge"))
-    return cuts.drop("left")
+    return close_gaps(sizes, cuts, work).drop("left")
+
+
+def close_gaps(sizes: DataFrame, cuts: DataFrame, work: Workspace) -> DataFrame:
+    """Add ``extra`` to ``cuts``: places from ``cut`` on whose sizes make up for what is ``left``.
+
+    Each turn takes the largest document that still fits. The last one takes what
+    comes nearest, even beyond the target.
+    """
+    own_source = F.col("source").eqNullSafe(F.col("of_source"))
+    loose = work.save(sizes.join(at_source(cuts.select("source", "cut", "left")), own_source).where("place >= cut and size > 0")
+                      .groupBy("source", "place", "left").agg(F.sum("size").alias("size")).where("size < 2 * left").drop("left"))
+    cuts = cuts.withColumn("extra", F.array().cast("array<bigint>"))
+    for turn in range(1, FILLS + 1):
+        gap = F.col("left") - F.col("size")
+        best = (loose.join(at_source(cuts.select("source", "left", "extra")), own_source)
+                .where(~F.array_contains("extra", F.col("place")))
+                .where(F.abs(gap) < F.col("left") if turn == FILLS else gap >= 0)
+                .groupBy("source").agg(F.min(F.struct(F.abs(gap).alias("gap"), "place", "size")).alias("best")))
+        cuts = work.save(cuts.join(best.withColumnRenamed("source", "of_source"), own_source, "left")
+                         .withColumns({"extra": F.concat("extra", F.array_compact(F.array("best.place"))),
+                                       "left": F.col("left") - F.coalesce("best.size", F.lit(0))}).drop("of_source", "best"))
+    return cuts
 
 
 def at_source(thresholds: DataFrame) -> DataFrame:
@@ -111,7 +135,7 @@ def plan_mix(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
 
 
 def times_taken() -> Column:
-    return F.col("repeats") + (F.col("place") < F.col("cut")).cast("int")
+    return F.col("repeats") + ((F.col("place") < F.col("cut")) | F.array_contains("extra", F.col("place"))).cast("int")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -122,7 +146,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     any other. Equal ``doc_id`` values are taken together. Columns stay as they are.
     """
     _, cuts = plan_mix(docs, Workspace(spark, "mix"))
-    plan = at_source(cuts.select("source", "repeats", "cut"))
+    plan = at_source(cuts.select("source", "repeats", "cut", "extra"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("source").alias("in_source"), hash_place("doc_id").alias("place"))
     return (rows.join(plan, F.col("in_source").eqNullSafe(F.col("of_source")))
             .withColumn("times", times_taken()).where("times > 0")

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from postlens.sources.tables import read_table
 
@@ -29,8 +30,8 @@ SAMPLE = 20_000
 DEPTH = 6
 LEAVES = 80
 NEIGHBOURS = 20
-# Leaves are searched in parts of up to about this many vectors, whatever one leaf holds.
-PART_ROWS = 2_000
+# A leaf is searched in parts of up to about so many vectors and so many queries, whatever it holds and whoever asks.
+PART_ROWS, PART_QUERIES = 2_000, 20_000
 
 
 def usable(vector: str) -> Column:
@@ -167,15 +168,24 @@ def nearest_neighbours(vectors: DataFrame, queries: Column) -> DataFrame:
     asked = vectors.where(queries).mapInPandas(place_queries, "query_id long, embedding array<float>, tree int, leaf int")
     parts = F.broadcast(vectors.sparkSession.createDataFrame(
         [(row.tree, row.leaf, -(-row.n // PART_ROWS)) for row in filled], "tree int, leaf int, parts int"))
-    placed = placed.join(parts, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
-    asked = (asked.join(parts, ["tree", "leaf"])
-             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))).drop("parts"))
-    found = (asked.groupBy("tree", "leaf", "part").cogroup(placed.groupBy("tree", "leaf", "part"))
+    # No leaf is asked more than once by any query.
+    crowds = -(-vectors.where(queries).count() // PART_QUERIES)
+    placed = (placed.join(parts, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+              .withColumn("crowd", every(F.lit(crowds))))
+    asked = (asked.join(parts, ["tree", "leaf"]).withColumn("part", every(F.col("parts"))).drop("parts")
+             .withColumn("crowd", F.pmod(F.xxhash64("query_id"), F.lit(max(crowds, 1)))))
+    keys = ["tree", "leaf", "part", "crowd"]
+    found = (asked.groupBy(*keys).cogroup(placed.groupBy(*keys))
              .applyInPandas(best_in_part, "query_id long, vec_id long, score double"))
-    best = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("less"), "vec_id"))), 1, NEIGHBOURS)
-    return (found.groupBy("query_id").agg(best.alias("best"))
-            .select("query_id", F.posexplode("best").alias("at", "found"))
-            .select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", (-F.col("found.less")).alias("score")))
+    # A vector found in several trees has the same rank each time.
+    rank = F.dense_rank().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return (found.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
+            .select("query_id", "rank", "vec_id", "score").distinct())
+
+
+def every(count: Column) -> Column:
+    """A row for each number below ``count``; none if it is zero."""
+    return F.explode(F.filter(F.sequence(F.lit(0).cast("long"), count.cast("long")), lambda number: number < count))
 
 
 def neighbours_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:

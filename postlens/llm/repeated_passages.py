@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.textbytes import hash_spans, mix, row_blocks, words
@@ -169,10 +169,10 @@ def cut_repeats(texts: pa.Array, firsts: pa.Array, sketch: np.ndarray) -> Iterat
         yield len(every), [every[at] for at in np.flatnonzero(~covered)] if len(starts) else every
 
 
-def with_firsts(docs: DataFrame) -> tuple[DataFrame, Broadcast]:
-    """The documents with their ``firsts``, and the sketch that these belong to."""
+def with_firsts(docs: DataFrame, column: str | Column) -> tuple[DataFrame, Broadcast]:
+    """The documents' ``doc_id``, ``column`` and ``firsts``, and the sketch that these belong to."""
     sketch = docs.sparkSession.sparkContext.broadcast(sketch_windows(docs))
-    return docs.join(first_starts(docs, sketch), "doc_id", "left"), sketch
+    return docs.select("doc_id", column).join(first_starts(docs, sketch), "doc_id", "left"), sketch
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents that lose all their words go. Null, empty and short texts stay.
     ``doc_id`` must be filled and unique.
     """
-    found, sketch = with_firsts(docs)
+    found, sketch = with_firsts(docs, F.struct("*").alias("doc"))
 
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, firsts: pd.Series) -> pd.Series:
@@ -192,17 +192,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         return pd.Series([None if len(kept) == n else b" ".join(kept).decode() for n, kept in cut], dtype=object)
 
     # The cut text passes through a generator, so that it is made once for all its uses.
-    cut = (found.withColumn("_cut", F.explode(F.array(shortened("text", "firsts")))).where("_cut is null or _cut != ''")
-           .withColumn("text", F.coalesce("_cut", "text")))
+    cut = found.select("doc", F.explode(F.array(shortened("doc.text", "firsts"))).alias("cut")).where("cut is null or cut != ''")
+    doc = F.col("doc").withField("text", F.coalesce("cut", "doc.text"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return cut.select(*docs.columns)
+        doc = doc.withField("n_chars", F.when(F.col("cut").isNull(), F.col("doc.n_chars"))
+                            .otherwise(F.length("cut").cast(docs.schema["n_chars"].dataType)))
+    return cut.select(doc.alias("doc")).select("doc.*")
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many repeated passages cover, and a digest of the rest."""
-    found, sketch = with_firsts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found, sketch = with_firsts(read_table(spark, data_dir, "documents"), "text")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -81,12 +81,11 @@ def train_url_model(labelled: DataFrame, work: Workspace) -> tuple[DataFrame, fl
                          .agg((F.count("*") / F.lit(max(total, 1))).alias("suffix_share"),
                               F.avg("label").alias("suffix_blocked")))
     place = F.pmod(F.xxhash64("page_id", F.lit("urls")), F.lit(1_000_000))
-    sample = work.save(lexical_features(labelled.where(place <= 1_000_000 * TRAINING_URLS // max(total, 1)))
-                       .coalesce(4))
+    sample = work.save(lexical_features(labelled.where(place <= 1_000_000 * TRAINING_URLS // max(total, 1))))
     low, high = sample.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return suffixes, usual or 0.0, None
-    rows = assembled(with_suffix_statistics(sample, suffixes, usual)).select("features", "label").persist()
+    rows = assembled(with_suffix_statistics(sample, suffixes, usual)).select("features", "label").coalesce(4).persist()
     model = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=7).fit(rows)
     rows.unpersist()
     return suffixes, usual, model
@@ -110,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     if model is None:
         judged = ruled.withColumn("block_chance", F.lit(0.0))
     else:
-        looks = assembled(with_suffix_statistics(lexical_features(ruled), F.broadcast(suffixes), usual))
+        looks = assembled(with_suffix_statistics(lexical_features(ruled), suffixes, usual))
         judged = model.transform(looks).withColumn("block_chance", vector_to_array("probability")[1])
     return judged.select("page_id", "host", "path", "rule", F.coalesce(
         "verdict", F.when(F.col("block_chance") >= 0.5, BLOCK).otherwise(ALLOW)).alias("verdict"), "block_chance")

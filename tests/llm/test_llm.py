@@ -10,10 +10,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postlens.llm import bpe, chat, language, mixing, near_duplicates, nearest, phrases, quality, repeated_passages, urls
 from postlens.llm.storage import Workspace
+from tests.conftest import data_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, extra string"
 BASE = " ".join(f"word{i}" for i in range(120))
@@ -125,6 +127,48 @@ def test_repeated_passages_equal_a_plain_scan(spark, odd_dir):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == want
 
 
+def test_extra_columns_may_have_any_name(spark, odd_dir):
+    folder, _ = odd_dir
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plain = repeated_passages.remove_repeated_passages(docs).select("doc_id", "text", "n_chars").collect()
+    named = docs.withColumns({"firsts": F.lit("a"), "cut": F.lit("b"), "doc": F.lit("c")})
+    found = repeated_passages.remove_repeated_passages(named)
+    assert found.columns == named.columns and {tuple(row)[-3:] for row in found.collect()} == {("a", "b", "c")}
+    assert sorted(plain) == sorted(found.select("doc_id", "text", "n_chars").collect())
+
+
+def plain_targets(sizes):
+    """Shares of 1, 2, 3, repeating, of all words; what a source cannot use goes to the others."""
+    order = sorted(sizes, key=lambda source: (source is None, source))
+    weight = {source: i % 3 + 1 for i, source in enumerate(order)}
+    target, open_sources = {}, set(order)
+    while open_sources:
+        left = sum(sizes.values()) - sum(target.values())
+        share = {source: left * weight[source] / sum(weight[one] for one in open_sources) for source in open_sources}
+        full = {source for source in open_sources if share[source] > 3 * sizes[source]}
+        target |= {source: 3 * sizes[source] for source in full} if full else share
+        open_sources = open_sources - full if full else set()
+    return target
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_every_source_comes_near_its_plain_target(spark, table):
+    folder = f"{data_root()}/{table}"
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text").collect()
+    source_of = {row.doc_id: row.source for row in rows}
+    size_of = {row.doc_id: len((row.text or "").encode().split()) for row in rows}
+    sizes = Counter()
+    for doc_id, source in source_of.items():
+        sizes[source] += size_of[doc_id]
+    target, taken = plain_targets(sizes), Counter()
+    for row in mixing.mix_report(spark, folder).collect():
+        source = source_of[row.doc_id]
+        assert (row.size, row.source_size) == (size_of[row.doc_id], sizes[source])
+        assert row.target == pytest.approx(target[source]) and row.taken in [row.size * times for times in range(4)]
+        taken[source] += row.taken
+    assert all(abs(taken[source] - target[source]) <= 0.02 * target[source] for source in sizes)
+
+
 def test_mix_meets_targets(spark):
     docs = spark.range(6000).selectExpr(
         "id as doc_id", "case when id % 10 = 0 then null when id % 10 < 7 then 'a' else 'b' end as source",
@@ -148,6 +192,15 @@ def test_languages_are_recognised(spark, sf001):
     assert len(hits) > 100 and np.mean(hits) > 0.97
 
 
+def test_missing_languages_are_filled_in(spark):
+    texts = {"en": "the weather was nice and we went to the sea", "de": "das Wetter war schön und wir fuhren ans Meer"}
+    rows = [(i, texts[lang], None if i % 5 == 0 else "und" if i % 5 == 1 else lang) for i, lang in enumerate(["en", "de"] * 20)]
+    docs = spark.createDataFrame([*rows, (99, "12 34", "en")], "doc_id long, text string, lang string")
+    found = language.keep_identified(docs)
+    assert found.columns == docs.columns
+    assert {row.doc_id: row.lang for row in found.collect()} == {i: ("en", "de")[i % 2] for i in range(40)}
+
+
 def test_texts_without_letters_have_no_language(spark, odd_dir):
     folder, texts = odd_dir
     for row in language.predict_languages(spark, folder).collect():
@@ -192,6 +245,26 @@ def test_fingerprints_see_shared_text():
     assert len(prints[0] & prints[1]) > len(prints[0] & prints[2])
 
 
+def plain_fingerprint_sets(text):
+    """The phrase set by its definition: each phrase is the shortest piece not seen before."""
+    data, phrases_seen, start = text.encode(), set(), 0
+    for end in range(1, len(data) + 1):
+        if data[start:end] not in phrases_seen:
+            phrases_seen.add(data[start:end])
+            start = end
+    return phrases_seen
+
+
+def test_likeness_is_the_share_of_common_phrases(spark):
+    # Short enough for a fingerprint to hold every phrase.
+    texts = ["abracadabra", "abracadabra cadabra", "the cat sat on the mat", "the cat sat on a mat", "ünï ünï", ""]
+    rows = [(i, j, a, b, a) for i, a in enumerate(texts) for j, b in enumerate(texts)]
+    found = phrases.compare_edits(spark.createDataFrame(rows, "i int, j int, text string, edited string, other string"))
+    for row in found.collect():
+        a, b = plain_fingerprint_sets(texts[row.i]), plain_fingerprint_sets(texts[row.j])
+        assert row.near_edited == pytest.approx(len(a & b) / len(a | b) if a | b else 1) and row.near_other == 1
+
+
 def test_comparison_of_edits(spark):
     rows = [(1, BASE, BASE, None), (2, None, "", None), (3, "abc", None, "xyz")]
     found = phrases.compare_edits(spark.createDataFrame(rows, "text_id int, text string, edited string, other string"))
@@ -278,6 +351,17 @@ def test_listed_rules_decide(spark):
         assert row.verdict == verdict if verdict else row.verdict in ("allow", "block")
 
 
+def test_looks_decide_where_no_rule_fits(spark):
+    # Invented addresses: blocked ones have long numbers and parameters.
+    def address(host, i, bad):
+        return f"http://{host}/{i * 7919 % 10 ** 9:09d}?id={i}&ref={i * 31}" if bad else f"http://{host}/news/story"
+    rules = (("com/", "allow"), ("com/0", "block"), ("com/1", "block"), ("com/2", "block"))
+    rows = [(i, address("site.com", i, i % 2)) for i in range(600)] + [(i, address("site.net", i, i % 2)) for i in range(600, 900)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    hits = [(row.verdict == "block") == bool(row.page_id % 2) for row in found]
+    assert len(hits) == 300 and np.mean(hits) > 0.95
+
+
 def test_suffix_statistics_cover_all_labelled_urls(spark, monkeypatch):
     monkeypatch.setattr(urls, "TRAINING_URLS", 50)
     pages = spark.range(1000).selectExpr(
