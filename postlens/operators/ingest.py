@@ -147,6 +147,14 @@ def keyword_filter(df: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS,
     return df.where(in_text | in_tags).select(*columns)
 
 
+def matched_keywords(text: Column, tags: Column, keywords: Iterable[str] = DEFAULT_KEYWORDS) -> Column:
+    """The keywords that a post matches, as ``keyword_filter`` matches them."""
+    lowered = F.transform(tags, lambda tag: F.lower(tag))
+    return F.array_compact(F.array(*(
+        F.when(F.lower(text).contains(word) | F.coalesce(F.array_contains(lowered, word), F.lit(False)), F.lit(word))
+        for word in _normalised(keywords, lower=True))))
+
+
 def language_condition(language: Column, langs: Iterable[str] = DEFAULT_LANGS) -> Column:
     """True when ``language`` equals an allow-list entry exactly (always, for an empty list)."""
     allowed = _normalised(langs, lower=False)

@@ -148,3 +148,23 @@ def top_hashtags_approx(posts: DataFrame, n: int = 30, max_items_tracked: int =
            .select(F.expr(f"approx_top_k_estimate(sketch, {int(n)})").alias("top")))
     return top.select(F.inline("top")).select(F.col("item").alias("hashtag"),
                                              F.col("count").cast("bigint").alias("n"))
+
+
+def trending_hashtags(posts: DataFrame, n: int = 10) -> DataFrame:
+    """Per UTC day, the ``n`` tags that rose most against the seven days before.
+
+    A tag's rise is seven times its occurrences of the day less those of the week
+    before. Only rises above 0 count, and ties go to the tag first in code-point
+    order. The first seven days of the archive have no full week before them.
+    """
+    timed = posts.where("created_at is not null")
+    first = timed.agg(F.to_date(F.min("created_at"))).first()[0]
+    days = (explode_hashtags(timed.withColumn("day", F.to_date("created_at")), keep=("day",))
+            .groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("posts_count")))
+    week = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    rise = 7 * F.col("posts_count") - F.col("prev_week")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(rise.desc(), "hashtag"))
+    return (days.withColumn("prev_week", F.coalesce(F.sum("posts_count").over(week), F.lit(0)))
+            .where((rise > 0) & (F.datediff("day", F.lit(first)) >= 7))
+            .withColumn("rank", rank).where(F.col("rank") <= n)
+            .select("day", "rank", "hashtag", "posts_count", "prev_week"))

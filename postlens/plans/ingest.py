@@ -14,6 +14,7 @@ from postlens.functions.text import with_html_text
 from postlens.functions.time import parse_iso_instant
 from postlens.operators import ingest as I
 from postlens.operators.reports import hashtags_by_hour
+from postlens.operators.windows import watermark_losses
 from postlens.plans.common import prepare
 from postlens.schemas import FLAT_MESSAGE, TOPIC_ENTRY
 from postlens.session import run_dir
@@ -178,6 +179,13 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.dead_letter_messages(_entries(spark, data_dir))
 
 
+def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late posts that watermarks of several lengths would lose, per day of the topic."""
+    prepare(spark)
+    messages = I.decode_messages(_entries(spark, data_dir), keep=("timestamp",))
+    return watermark_losses(I.to_posts(messages, keep=("timestamp",)))
+
+
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive rows serialised as topic messages."""
     prepare(spark)
@@ -284,3 +292,13 @@ FROM p WHERE is_obj AND created_at IS NOT NULL GROUP BY 1, 2, 3
 MESSAGE_PAYLOADS_SQL = """
 SELECT partition, "offset", decode(value) AS value FROM feed_messages
 """
+
+WATERMARK_LOSS_SQL = _DECODED.rstrip() + """,
+c AS (SELECT f."timestamp" AT TIME ZONE 'UTC' AS arrived, p.created_at
+      FROM p JOIN feed_messages f USING (partition, "offset") WHERE p.created_at IS NOT NULL),
+n AS (SELECT arrived, created_at, max(created_at) OVER (ORDER BY arrived RANGE BETWEEN UNBOUNDED PRECEDING
+                                                        AND INTERVAL 1 MICROSECOND PRECEDING) AS newest FROM c)
+SELECT CAST(arrived AS DATE) AS day, w AS watermark_min, count(*) AS n_posts,
+       count(*) FILTER (WHERE created_at < newest - to_minutes(w)) AS n_lost
+FROM n, (SELECT unnest([1, 10, 60, 1440]) AS w) GROUP BY 1, 2
+"""

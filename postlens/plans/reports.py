@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from postlens.operators import reports as R
 from postlens.operators import windows as W
+from postlens.operators.influence import account_influence as rank_accounts
+from postlens.operators.influence import mention_links
 from postlens.operators.sentiment import scoring_input as scoring_rows
 from postlens.plans.common import prepare, store_report
 from postlens.sources.report_files import export_report_csv, read_report_csv
 from postlens.sources.tables import read_posts, write_table
 from postlens.schemas import POSTS_PER_DAY
-from postlens.session import table_dir
+from postlens.session import run_dir, table_dir
 
 # Report table names of the nightly job.
 REPORT_TABLES = {
@@ -94,6 +96,18 @@ def top_hashtags_approx(spark: SparkSession, data_dir: str, n: int = 30) -> Data
     return R.top_hashtags_approx(read_posts(spark, data_dir), n=n)
 
 
+def trending_hashtags(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each day's fastest-rising hashtags, against the week before."""
+    prepare(spark)
+    return R.trending_hashtags(read_posts(spark, data_dir), n)
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's influence in the network of mentions."""
+    prepare(spark)
+    return rank_accounts(mention_links(read_posts(spark, data_dir)), f"{run_dir(spark, 'account_influence')}/steps")
+
+
 def with_time_and_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post with its UTC day, hour bucket and text length."""
     prepare(spark)
@@ -212,6 +226,18 @@ WHERE tag IS NOT NULL AND tag <> ''
 GROUP BY 1 ORDER BY n DESC, hashtag ASC LIMIT 30
 """
 
+TRENDING_HASHTAGS_SQL = """
+WITH timed AS (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, hashtags FROM posts_archive WHERE created_at IS NOT NULL),
+days AS (SELECT day, lower(tag) AS hashtag, count(*) AS posts_count
+         FROM (SELECT day, unnest(hashtags) AS tag FROM timed) WHERE tag <> '' GROUP BY 1, 2),
+weeks AS (SELECT d.day, d.hashtag, any_value(d.posts_count) AS posts_count, CAST(coalesce(sum(w.posts_count), 0) AS BIGINT) AS prev_week
+          FROM days d LEFT JOIN days w ON w.hashtag = d.hashtag AND w.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY 1, 2),
+ranked AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY 7 * posts_count - prev_week DESC, hashtag) AS rank,
+                  hashtag, posts_count, prev_week FROM weeks
+           WHERE 7 * posts_count > prev_week AND day >= (SELECT min(day) FROM timed) + 7)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
 POSTS_PER_DAY_SQL = """
 SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts_count
 FROM posts_archive GROUP BY 1

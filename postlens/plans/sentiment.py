@@ -8,6 +8,7 @@ folder, one per corpus folder, and reused by the scoring jobs.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -164,6 +165,66 @@ def sentiment_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  TRAIN_SCHEMA)
 
 
+def cross_validate(corpus: DataFrame, reg_params: tuple[float, ...], folds: int = 5, seed: int = 42,
+                   max_iter: int = 30) -> dict[float, float | None]:
+    """Mean ROC area per L2 penalty over ``folds`` parts of the corpus, each scored by a model of the others.
+
+    Equal texts share a part, so no text is scored by a model that has seen it.
+    Words are counted once for all fits, term weights once for each part, and the
+    penalties are tried side by side. A part with only one label has no area and
+    is left out.
+    """
+    part = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(folds)).alias("part")
+    counted = (S.hashing_tf().transform(S.remove_stopwords(corpus)).select("label", "rawFeatures", part)
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    areas: dict[float, list[float]] = {reg_param: [] for reg_param in reg_params}
+    try:
+        sizes = {(row.part, row.label): row["count"] for row in counted.groupBy("part", "label").count().collect()}
+        for held in range(folds):
+            if not all(sizes.get((held, label)) and any(sizes.get((other, label)) for other in range(folds) if other != held)
+                       for label in (0.0, 1.0)):
+                continue
+            weights = S.idf().fit(counted.where(F.col("part") != held))
+            weighted = weights.transform(counted).select("label", "part", "features").persist(StorageLevel.MEMORY_AND_DISK)
+
+            def area(reg_param: float) -> float | None:
+                model = S.classifier(max_iter, reg_param).fit(weighted.where(F.col("part") != held))
+                return E.evaluate_auc(model.transform(weighted.where(F.col("part") == held)))
+
+            weighted.count()
+            with ThreadPoolExecutor(len(reg_params)) as pool:
+                for reg_param, found in zip(reg_params, pool.map(area, reg_params)):
+                    areas[reg_param].append(found)
+            weighted.unpersist()
+    finally:
+        counted.unpersist()
+    return {reg_param: sum(found) / len(found) if found else None for reg_param, found in areas.items()}
+
+
+TUNING_SCHEMA = "reg_param double, n_scored bigint, auc double, chosen boolean"
+
+
+def tune_and_save(corpus: DataFrame, path: str, reg_params: tuple[float, ...] = (0.001, 0.01, 0.1)) -> DataFrame:
+    """Choose the L2 penalty by cross-validation and save the model of the whole corpus fitted with it.
+
+    The greatest area wins, ties go to the larger penalty. Returns one row per
+    penalty. A corpus without rows gives no model.
+    """
+    areas = cross_validate(corpus, reg_params)
+    best = max(reg_params, key=lambda reg_param: (areas[reg_param] or 0, reg_param))
+    scored = corpus.count()
+    if scored:
+        S.save_model(S.train_sentiment(corpus, reg_param=best), path)
+    return corpus.sparkSession.createDataFrame(
+        [(reg_param, scored, area, reg_param == best) for reg_param, area in areas.items()], TUNING_SCHEMA)
+
+
+def sentiment_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the classifier on the labelled corpus; the model is saved beside the untuned one."""
+    prepare(spark)
+    return tune_and_save(_corpus(spark, data_dir), f"{model_path(spark, data_dir)}-tuned")
+
+
 SAMPLED_SCHEMA = T.StructType([T.StructField("n_sample", T.LongType()), *TRAIN_SCHEMA.fields])
 
 
@@ -265,6 +326,12 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sentiment_by_hashtag(read_table(spark, data_dir, "post_scores", POST_SCORE), read_posts(spark, data_dir))
 
 
+def score_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each scoring run changed the labels of posts scored before."""
+    prepare(spark)
+    return S.score_run_changes(read_table(spark, data_dir, "post_scores", POST_SCORE))
+
+
 CHARTS = {"sentiment_dist": LABEL_COUNT, "sentiment_daily": SENTIMENT_DAILY, "top_hashtags": HASHTAG_COUNT}
 
 
@@ -321,6 +388,17 @@ FROM (SELECT DISTINCT id, lower(tag) AS hashtag
 JOIN scores USING (id) GROUP BY hashtag
 """
 
+SCORE_RUN_CHANGES_SQL = """
+WITH runs AS (SELECT DISTINCT id, scored_at, prob_pos AS p,
+         CASE WHEN prob_pos IS NULL OR isnan(prob_pos) THEN 'neutral' WHEN prob_pos >= 0.55 THEN 'positive'
+              WHEN prob_pos <= 0.45 THEN 'negative' ELSE 'neutral' END AS label FROM post_scores),
+pairs AS (SELECT scored_at, label, lag(label) OVER w AS label_before, p - lag(p) OVER w AS change
+          FROM runs WINDOW w AS (PARTITION BY id ORDER BY scored_at))
+SELECT scored_at AT TIME ZONE 'UTC' AS scored_at, label_before, label AS label_after, count(*) AS n_posts,
+       avg(change) FILTER (WHERE NOT isnan(change)) AS avg_change
+FROM pairs GROUP BY 1, 2, 3
+"""
+
 CHART_EXPORT_SQL = _LATEST_SCORES + f"""
 SELECT 'sentiment_dist' AS chart, CAST(NULL AS DATE) AS day, label AS name, count(*) AS n, NULL AS n_pos,
        NULL AS n_neg, NULL AS n_neu, NULL AS avg_prob_pos FROM scores GROUP BY label

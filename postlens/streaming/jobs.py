@@ -5,6 +5,7 @@
 * ``start_user_windows`` -- per-window, per-user mean length
 * ``start_feed_ingest``  -- raw statuses to published messages and errors
 * ``start_scoring``      -- sentiment scores of new posts as they arrive
+* ``start_keyword_sentiment`` -- how posts on each tracked keyword feel, hour by hour
 * ``run_streams``        -- the three topic jobs together, each with its own checkpoint
 * ``stream_to_table``    -- any stream into an exactly-once batch-id table
 
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.time import parse_iso_instant
 from postlens.operators import ingest as I
-from postlens.operators.sentiment import score_posts
+from postlens.operators.sentiment import keyword_sentiment, score_posts
 from postlens.operators.windows import window_lang_metrics, window_user_avg_length
 from postlens.schemas import FLAT_MESSAGE, POST, SCORED_POST
 from postlens.sources.messages import entry_text
@@ -65,6 +66,16 @@ USER_WINDOW = T.StructType([
     T.StructField("avg_length", T.DoubleType()),
 ])
 
+KEYWORD_HOUR = T.StructType([
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("keyword", T.StringType()),
+    T.StructField("n_posts", T.LongType()),
+    T.StructField("n_pos", T.LongType()),
+    T.StructField("n_neg", T.LongType()),
+    T.StructField("n_neu", T.LongType()),
+    T.StructField("avg_prob_pos", T.DoubleType()),
+])
+
 STATUS_ERROR = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
@@ -275,6 +286,10 @@ class TopicJobPaths:
     def scores(self) -> str:
         return f"{self.root}/tables/posts_sentiment"
 
+    @property
+    def keywords_latest(self) -> str:
+        return f"{self.root}/tables/keyword_sentiment_latest"
+
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 
@@ -321,6 +336,23 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path, SCORED_POST)
 
 
+def start_keyword_sentiment(entries: DataFrame, model, latest_path: str, checkpoint: str, keywords=I.DEFAULT_KEYWORDS,
+                            trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
+    """How posts on each keyword feel, hour by hour, as they arrive.
+
+    ``read_latest`` gives the latest row of each hour and keyword from
+    ``latest_path``. Late posts still update their hour.
+    """
+    felt = keyword_sentiment(model, I.usable_posts(I.route_messages(entries)), keywords)
+    writer = (felt.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: merge_latest(df, latest_path, ["hour", "keyword"],
+                                                         F.date_format("hour", "yyyy-MM-dd"), bid)))
+    if name:
+        writer = writer.queryName(name)
+    return trigger.apply(writer).start()
+
+
 # --------------------------------------------------------------------------- feed
 
 def write_ingest_batch(statuses: DataFrame, batch_id: int, topic_path: str, errors_path: str,

@@ -9,6 +9,7 @@ CASES = [
     (P.decode_messages, P.DECODE_MESSAGES_SQL),
     (P.to_posts, P.TO_POSTS_SQL),
     (P.dead_letter_messages, P.DEAD_LETTER_MESSAGES_SQL),
+    (P.watermark_loss_report, P.WATERMARK_LOSS_SQL),
 ]
 
 

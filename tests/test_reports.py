@@ -21,6 +21,7 @@ CASES = [
     (P.archive_lang_window_metrics, P.LANG_WINDOW_METRICS_SQL),
     (P.archive_user_window_avg_length, P.USER_WINDOW_AVG_LENGTH_SQL),
     (P.report_csv_export, P.POSTS_PER_DAY_SQL),
+    (P.trending_hashtags, P.TRENDING_HASHTAGS_SQL),
 ]
 
 

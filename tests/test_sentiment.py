@@ -228,7 +228,8 @@ def test_pipeline_cleaning_equals_column_cleaning(spark, odd):
     assert all(r.clean == py_clean(r.text) for r in column)
 
 
-@pytest.mark.parametrize("job,sql", [("sentiment_by_hashtag", "SENTIMENT_BY_HASHTAG_SQL"), ("chart_export_job", "CHART_EXPORT_SQL")])
+@pytest.mark.parametrize("job,sql", [("sentiment_by_hashtag", "SENTIMENT_BY_HASHTAG_SQL"), ("chart_export_job", "CHART_EXPORT_SQL"),
+                                     ("score_run_changes", "SCORE_RUN_CHANGES_SQL")])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_reports_on_stored_scores_match_sql(spark, request, tables, job, sql):
     folder = request.getfixturevalue(tables)
@@ -254,3 +255,23 @@ def test_only_new_posts_are_scored(spark, sf0001, tmp_dir):
     kept = P.stored_scores(spark, path)
     assert as_multiset(kept.join(stored.select("scored_at").distinct(), "scored_at").select(*stored.columns).collect()) == \
         as_multiset(stored.collect())
+
+
+def test_tuning_saves_the_chosen_model(spark, tmp_dir):
+    # Made-up texts: "good" and "bad" tell the labels apart, the rest is noise. Every text occurs twice.
+    rows = [(float(i % 2), f"{('bad', 'good')[i % 2]} word{i % 17} word{i % 23} no{i}") for i in range(120)] * 2
+    corpus = spark.createDataFrame(rows, "label double, text string")
+    found = {row.reg_param: row for row in P.tune_and_save(corpus, f"{tmp_dir}/model", (0.01, 0.1)).collect()}
+    assert all(row.n_scored == 240 and row.auc > 0.99 for row in found.values())
+    best = max(found.values(), key=lambda row: (row.auc, row.reg_param))
+    assert [row.reg_param for row in found.values() if row.chosen] == [best.reg_param]
+    model = S.load_model(f"{tmp_dir}/model")
+    assert model.stages[-1].getRegParam() == best.reg_param
+    scored = model.transform(spark.createDataFrame([("A GOOD thing @bad",), ("bad luck",)], "text string")).collect()
+    assert [row.prediction for row in scored] == [1.0, 0.0]
+
+
+def test_tuning_without_two_labels_has_no_area(spark, tmp_dir):
+    corpus = spark.createDataFrame([(1.0, f"text {i}") for i in range(9)], "label double, text string")
+    assert P.cross_validate(corpus, (0.1, 0.2)) == {0.1: None, 0.2: None}
+    assert [row.chosen for row in P.tune_and_save(corpus.limit(0), f"{tmp_dir}/m", (0.1, 0.2)).collect()] == [False, True]

@@ -308,6 +308,33 @@ def test_latest_windows_after_late_data_restart_and_replay(spark, sf001, tmp_dir
         assert_same_rows(J.read_latest(spark, latest, J.USER_WINDOW), PI.MESSAGE_USER_WINDOW_SQL, sf001)
 
 
+def test_keyword_sentiment_over_batches_and_a_restart_equals_one_batch(spark, sf0001, tmp_dir):
+    from postlens.operators import sentiment as S
+    from postlens.plans import sentiment as PSent
+    model = PSent.trained_model(spark, sf0001)
+    landing, latest = f"{tmp_dir}/landing", f"{tmp_dir}/latest"
+    files = land(f"{sf0001}/feed_messages.parquet", landing, 4, sort_by="offset")
+    stage(files[2:], f"{tmp_dir}/staged")
+
+    def run():
+        source = read_message_stream(spark, path=landing, starting="earliest", max_files_per_trigger=1)
+        drain(J.start_keyword_sentiment(source, model, latest, f"{tmp_dir}/chk", trigger=J.Trigger(available_now=True)))
+
+    run()
+    unstage(files[2:], f"{tmp_dir}/staged")
+    run()
+    posts = PS.stream_archive(spark, sf0001)
+    found = J.read_latest(spark, latest, J.KEYWORD_HOUR).collect()
+    assert as_multiset(found) == as_multiset(S.keyword_sentiment(model, posts).collect())
+    want = Counter()
+    for post in posts.where("created_at is not null and content_txt is not null").collect():
+        for word in ("data", "ai", "cloud", "spark"):
+            if word in post.content_txt.lower() or word in [(tag or "").lower() for tag in post.hashtags or []]:
+                want[post.created_at.replace(minute=0, second=0, microsecond=0), word] += 1
+    assert {(row.hour, row.keyword): row.n_posts for row in found} == want
+    assert all(row.n_pos + row.n_neg + row.n_neu == row.n_posts and 0 <= row.avg_prob_pos <= 1 for row in found)
+
+
 def test_merge_touches_only_parts_of_the_batch(spark, tmp_dir):
     from pyspark.sql import functions as F
     from postlens.streaming.sinks import merge_latest, read_latest
