@@ -171,12 +171,12 @@ def cross_validate(corpus: DataFrame, reg_params: tuple[float, ...], folds: int
 
     Equal texts share a part, so no text is scored by a model that has seen it.
     Words are counted once for all fits, term weights once for each part, and the
-    penalties are tried side by side. A part with only one label has no area and
-    is left out.
+    penalties are tried side by side. The fits see only buckets that the corpus
+    uses. A part with only one label has no area and is left out.
     """
     part = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(folds)).alias("part")
-    counted = (S.hashing_tf().transform(S.remove_stopwords(corpus)).select("label", "rawFeatures", part)
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    hashed = S.hashing_tf().transform(S.remove_stopwords(corpus)).select("label", "rawFeatures", part)
+    counted = S.used_buckets(hashed).persist(StorageLevel.MEMORY_AND_DISK)
     areas: dict[float, list[float]] = {reg_param: [] for reg_param in reg_params}
     try:
         sizes = {(row.part, row.label): row["count"] for row in counted.groupBy("part", "label").count().collect()}

@@ -271,6 +271,26 @@ def test_tuning_saves_the_chosen_model(spark, tmp_dir):
     assert [row.prediction for row in scored] == [1.0, 0.0]
 
 
+def test_tuning_fits_only_buckets_in_use(spark, monkeypatch):
+    # Made-up texts of 12 different words; some have none but stop words.
+    rows = [(float(i % 2), f"{('bad', 'good')[i % 2]} word{i % 10} word{i % 10}" if i % 7 else "the " * i) for i in range(1, 90)]
+    corpus = spark.createDataFrame(rows, "label double, text string")
+    widths, area = [], P.E.evaluate_auc
+
+    def spy(predictions):
+        widths.append(predictions.first().features.size)
+        return area(predictions)
+
+    monkeypatch.setattr(P.E, "evaluate_auc", spy)
+    assert P.cross_validate(corpus, (0.1,))[0.1] > 0.8
+    assert len(widths) == 5 and max(widths) <= 13
+
+
+def test_tuning_without_words_tells_nothing_apart(spark):
+    corpus = spark.createDataFrame([(float(i % 2), "the " * i) for i in range(1, 60)], "label double, text string")
+    assert P.cross_validate(corpus, (0.1,)) == {0.1: 0.5}
+
+
 def test_tuning_without_two_labels_has_no_area(spark, tmp_dir):
     corpus = spark.createDataFrame([(1.0, f"text {i}") for i in range(9)], "label double, text string")
     assert P.cross_validate(corpus, (0.1, 0.2)) == {0.1: None, 0.2: None}
