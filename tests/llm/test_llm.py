@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -245,6 +246,19 @@ def test_fingerprints_see_shared_text():
     assert len(prints[0] & prints[1]) > len(prints[0] & prints[2])
 
 
+def test_shared_starts_are_parsed_once():
+    # Made-up texts: originals, edits of their second half, and unrelated ones.
+    chosen = random.Random(3)
+    texts = [bytes(chosen.choices(b"abc ", k=size)) for size in (900, 40, 0, 1, 900)]
+    texts += [text[:len(text) // 2] + bytes(chosen.choices(b"abc ", k=60)) for text in texts]
+    parser, kept = phrases.PhraseParser(), 0
+    for text in sorted(texts):
+        before = dict(parser.longer)
+        assert parser.phrase_ends(text) == phrases.phrase_ends(text)
+        kept += len(before.items() & parser.longer.items()) if len(text) > 400 else 0
+    assert kept > 100
+
+
 def plain_fingerprint_sets(text):
     """The phrase set by its definition: each phrase is the shortest piece not seen before."""
     data, phrases_seen, start = text.encode(), set(), 0
