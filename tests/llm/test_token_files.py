@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +49,29 @@ def test_file_is_read_from_any_place(tmp_dir, monkeypatch, at_once):
         files.TokenFile(f"{tmp_dir}/b.tokens")
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], files.TOKENIZER_FILE), encoding="utf-8") as source:
+        return files.PieceEncoder(source.read())
+
+
+def test_pieces_encode_like_whole_texts(encoder):
+    # Made-up texts of characters that split patterns treat in different ways.
+    parts = [*"abé'!.1²中Я×_\n\t\r\x0b\x1c\x85\xa0\u3000\u0301", " ", " ", "\n", "'", "ll", "s", "The", "<|endoftext|>"]
+    chosen = random.Random(5)
+    texts = [None, "", *("".join(chosen.choices(parts, k=chosen.randrange(15))) for _ in range(20_000))]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == encoder.ids_of(text or "").tolist(), text
+    assert [len(ids) for ids in encoder.encode(pa.array([None, ""], pa.string()))] == [0, 0]
+
+
+def test_words_are_encoded_once_whatever_signs_follow(encoder, monkeypatch):
+    seen, ids_of = [], encoder.ids_of
+    monkeypatch.setattr(encoder, "ids_of", lambda text: seen.append(text) or ids_of(text))
+    list(encoder.encode(pa.array([f"a word{sign} a word{sign}\nword" for sign in (".", ",", "!", "?", ";", " 1", "'s")])))
+    assert "".join(seen).count("word") == 2
+
+
 def test_documents_come_back_in_order(spark, tmp_dir):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], files.TOKENIZER_FILE)
